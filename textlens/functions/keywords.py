@@ -114,10 +114,22 @@ def _all_words_present(tokens: Column, keywords) -> Column:
             vocab = sorted({w for k in multi for w in k.words})
             pool = F.filter(tokens, lambda t: t.isin(vocab))
         for k in multi:
-            cond = cond | F.forall(_word_array(k.words), lambda w, p=pool: F.array_contains(p, w))
+            cond = cond | F.forall(_word_array(k.words), _contained_in(pool))
     return cond
 
 
+def _contained_in(pool: Column):
+    return lambda w: F.array_contains(pool, w)
+
+
+def _term_in(terms: list[str]):
+    return lambda w: w["term"].isin(terms)
+
+
+def _term_starts(kw: Keyword):
+    return lambda x: x["term"].rlike(kw.anchored)
+
+
 def token_starts_with(tokens: Column, kw: Keyword) -> Column:
     return F.exists(tokens, lambda t: t.rlike(kw.anchored))
 
@@ -186,7 +198,7 @@ def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
         terms = by_length.setdefault(len(kw.words), {})
         terms[kw.term] = terms.get(kw.term, 0) + 1
     for n, terms in sorted(by_length.items()):
-        hits = F.filter(windows(tokens, n), lambda w, t=sorted(terms): w["term"].isin(t))
+        hits = F.filter(windows(tokens, n), _term_in(sorted(terms)))
         hits = F.transform(hits, lambda w: F.struct(w["pos"].alias("pos"), w["term"].alias("term")))
         repeated = {t: c for t, c in terms.items() if c > 1}
         if repeated:
@@ -200,7 +212,7 @@ def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
         parts.append(hits)
     indexed = F.transform(tokens, lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
     for kw in _regexes(keywords):
-        parts.append(F.filter(indexed, lambda x, k=kw: x["term"].rlike(k.anchored)))
+        parts.append(F.filter(indexed, _term_starts(kw)))
     if not parts:
         return F.array().cast("array<struct<pos:int,term:string>>")
     return F.concat(*parts) if len(parts) > 1 else parts[0]

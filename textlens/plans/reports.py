@@ -134,7 +134,8 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     """One row per selected sentence: keys, dims, sent_pos, sentence, tokens.
 
     Selection and the collapsing of repeated drafts run on the record's sentence array, before the
-    explode, so unselected sentences never become rows.
+    explode, so unselected sentences never become rows. The array is materialized as a column
+    before it is collapsed, so lambdas refer to it instead of recomputing it.
     """
     keep = [c for c in ("record_id", "user_id", "install_id") if c in prepared.columns]
     keep += spec.dim_names()
@@ -142,11 +143,9 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     sents = sentence_structs("text")
     if spec.mode == "keywords":
         flags = regex_record_flags(vocabulary(), spec.parsed)
-        if flags:
-            df = df.select("*", *[c.alias(n) for n, c in flags.items()])
-        chosen = F.filter(sents, lambda s: sentence_matches(s, spec.parsed))
-        if spec.collapses:
-            chosen = collapse_repeats(chosen)
+        df = df.select(*keep, "text", *[c.alias(n) for n, c in flags.items()])
+        df = df.select(*keep, F.filter(sents, lambda s: sentence_matches(s, spec.parsed)).alias("_chosen"))
+        chosen = collapse_repeats(F.col("_chosen")) if spec.collapses else F.col("_chosen")
     elif spec.mode == "emoji":
         chosen = F.filter(sents, lambda s: has_emoji(s["tokens"]))
     else:
