@@ -17,7 +17,8 @@ from textlens.functions.time import bucket
 from textlens.operators import aggregate, enrich, keywords, records, text, vectors
 from textlens.plans import reports
 from textlens.plans.reports import ReportSpec
-from textlens.sources import corpus, side, wordlists
+from textlens.session import scratch_folder
+from textlens.sources import corpus, side, sinks, wordlists
 
 # Keyword list used by the keyword jobs: a word, a phrase, a bag and a pattern.
 KEYWORDS = ("gorvigorn", "mitoshix_rabertak", "quaberk botresh", "regex:dalx")
@@ -555,3 +556,12 @@ def stats_two_enrichments(spark, data_dir):
     )
     return reports.stats(recs, spec)
 
+
+
+def write_versioned_report(spark, data_dir, out_root: str | None = None):
+    """Write the monthly city stats as a versioned TSV report and read the lines back."""
+    out_root = out_root or scratch_folder(spark, "reports")
+    report = reports.stats(fragments(spark, data_dir), stats_spec())
+    order = aggregate.ranking_order(["month", "city"])
+    path = sinks.write_versioned_tsv(report, out_root, "stats", "monthly_city", order_by=order)
+    return spark.read.text(path).select(F.lit(path).alias("path"), F.col("value").alias("line"))
