@@ -164,10 +164,14 @@ def label_sentences(
     stop: Sequence[str] = (),
     concepts: Mapping[str, Sequence[str]] | None = None,
     width: int = VECTOR_WIDTH,
+    centroids: Mapping[str, Sequence[float]] | None = None,
 ) -> DataFrame:
-    """Add ``label`` (and keep ``_k``) to sentence rows carrying ``tokens``."""
+    """Add ``label`` (and keep ``_k``) to sentence rows carrying ``tokens``.
+
+    ``centroids`` (positive and negative) may be passed in when several reports share them.
+    """
     spark = rows.sparkSession
-    cents = centroid_values(seed_centroids(spark, vectors, concepts or DEFAULT_CONCEPTS, width))
+    cents = centroids or centroid_values(seed_centroids(spark, vectors, concepts or DEFAULT_CONCEPTS, width))
     emb = embed_rows(rows, vectors, query_words, stop, width)
     pos = cosine_distance(F.col("vec"), cents["positive"])
     neg = cosine_distance(F.col("vec"), cents["negative"])

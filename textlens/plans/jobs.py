@@ -17,7 +17,7 @@ from textlens.functions.time import bucket
 from textlens.operators import aggregate, enrich, keywords, records, text, vectors
 from textlens.plans import reports
 from textlens.plans.reports import ReportSpec
-from textlens.session import scratch_folder
+from textlens.session import scratch_folder, spread
 from textlens.sources import corpus, side, sinks, wordlists
 
 # Keyword list used by the keyword jobs: a word, a phrase, a bag and a pattern.
@@ -60,7 +60,7 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.sentences(fragments(spark, data_dir), keep=("record_id", "user_id"))
+    return text.sentences(spread(fragments(spark, data_dir)), keep=("record_id", "user_id"))
 
 
 # ---------------------------------------------------------------- scans and record filters

@@ -34,6 +34,7 @@ from textlens.functions.time import TIME_DIVISIONS, bucket, day_range_condition
 from textlens.operators.aggregate import freq_and_users, min_support
 from textlens.operators.records import complete_condition, field_values_condition, quality_ok
 from textlens.operators.text import check_inline, collapse_repeats, term_windows
+from textlens.session import spread
 
 ANALYSES = ("trends", "co_occurrence", "sentiment", "stats", "users_list", "installids_list")
 MODES = ("keywords", "emoji", "all")
@@ -109,7 +110,7 @@ def prepared_records(records: DataFrame, spec: ReportSpec) -> DataFrame:
         df = df.where(spec.row_filter)
     dims = spec.dim_columns()
     base = [c for c in BASE_COLUMNS if c in df.columns]
-    df = df.select(*base, *[c.alias(n) for n, c in dims])
+    df = spread(df.select(*base, *[c.alias(n) for n, c in dims]))
     if dims:
         df = df.where(complete_condition(df, [n for n, _ in dims]))
     return df
@@ -232,7 +233,7 @@ def installids_list(records: DataFrame, spec: ReportSpec) -> DataFrame:
     return id_list(records, spec, "install_id", "install_uuid")
 
 
-def sentiment(records: DataFrame, spec: ReportSpec, vectors: DataFrame, concepts=None) -> DataFrame:
+def sentiment(records: DataFrame, spec: ReportSpec, vectors: DataFrame, concepts=None, centroids=None) -> DataFrame:
     """keyword, label, dims..., freq, users: labelled sentences per keyword and segment."""
     from textlens.operators.vectors import label_sentences
 
@@ -241,7 +242,7 @@ def sentiment(records: DataFrame, spec: ReportSpec, vectors: DataFrame, concepts
         "user_id", *spec.dim_names(), "tokens", first_keyword(F.col("sentence"), spec.parsed).alias("keyword"),
         "record_id", "sent_pos",
     )
-    labelled = label_sentences(rows, vectors, query_words(spec.parsed), spec.stop, concepts)
+    labelled = label_sentences(rows, vectors, query_words(spec.parsed), spec.stop, concepts, centroids=centroids)
     dims = spec.dim_names()
     counted = freq_and_users(labelled, ["keyword", "label", *dims], weight="_k")
     if spec.freq_limit is None and spec.users_limit is None:
@@ -249,13 +250,13 @@ def sentiment(records: DataFrame, spec: ReportSpec, vectors: DataFrame, concepts
     return min_support(counted, spec.freq_limit, spec.users_limit)
 
 
-def run_report(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None) -> DataFrame:
+def run_report(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None, centroids=None) -> DataFrame:
     if spec.analysis == "trends":
         return trends(records, spec, vectors)
     if spec.analysis == "co_occurrence":
         return co_occurrence(records, spec, vectors)
     if spec.analysis == "sentiment":
-        return sentiment(records, spec, vectors)
+        return sentiment(records, spec, vectors, centroids=centroids)
     if spec.analysis == "stats":
         return stats(records, spec)
     if spec.analysis == "users_list":
