@@ -187,34 +187,79 @@ def sentence_matches(s: Column, keywords: tuple[Keyword, ...]) -> Column:
 
 
 def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
-    """array<struct<pos int, term string>>: one element per (occurrence, keyword).
+    """array<struct<pos int, term string, kw int>>: one element per (occurrence, keyword).
 
     Words, bags and phrases occur where their words are consecutive tokens in order; a pattern
-    occurs at each token it starts, and the matched token is the term.
+    occurs at each token it starts, and the matched token is the term. ``kw`` is the keyword's
+    index in the list.
     """
     parts = []
-    by_length: dict[int, dict[str, int]] = {}
-    for kw in _word_keywords(keywords):
-        terms = by_length.setdefault(len(kw.words), {})
-        terms[kw.term] = terms.get(kw.term, 0) + 1
+    by_length: dict[int, dict[str, list[int]]] = {}
+    for idx, kw in enumerate(keywords):
+        if kw.kind != "regex":
+            by_length.setdefault(len(kw.words), {}).setdefault(kw.term, []).append(idx)
     for n, terms in sorted(by_length.items()):
         hits = F.filter(windows(tokens, n), _term_in(sorted(terms)))
-        hits = F.transform(hits, lambda w: F.struct(w["pos"].alias("pos"), w["term"].alias("term")))
-        repeated = {t: c for t, c in terms.items() if c > 1}
-        if repeated:
-            counts = F.create_map(*[x for t, c in repeated.items() for x in (F.lit(t), F.lit(c))])
-            hits = F.flatten(
+        owners = F.create_map(
+            *[x for t, ids in terms.items() for x in (F.lit(t), F.array(*[F.lit(i) for i in ids]))]
+        )
+        parts.append(
+            F.flatten(
                 F.transform(
                     hits,
-                    lambda h: F.array_repeat(h, F.coalesce(F.element_at(counts, h["term"]), F.lit(1))),
+                    lambda h: F.transform(
+                        F.element_at(owners, h["term"]),
+                        lambda k: F.struct(h["pos"].alias("pos"), h["term"].alias("term"), k.alias("kw")),
+                    ),
                 )
             )
-        parts.append(hits)
+        )
     indexed = F.transform(tokens, lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
-    for kw in _regexes(keywords):
-        parts.append(F.filter(indexed, _term_starts(kw)))
+    for idx, kw in enumerate(keywords):
+        if kw.kind == "regex":
+            found = F.filter(indexed, _term_starts(kw))
+            parts.append(F.transform(found, _with_kw(idx)))
+    if not parts:
+        return F.array().cast("array<struct<pos:int,term:string,kw:int>>")
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def _with_kw(idx: int):
+    return lambda x: F.struct(x["pos"].alias("pos"), x["term"].alias("term"), F.lit(idx).alias("kw"))
+
+
+def _index_array(ids) -> Column:
+    return F.array(*[F.lit(i) for i in ids]).cast("array<int>")
+
+
+def selecting_keywords(s: Column, keywords: tuple[Keyword, ...]) -> Column:
+    """array<int>: indices of the keywords that select the sentence struct ``s`` (see
+    :func:`sentence_matches` for the rules, which this spells out per keyword)."""
+    tokens, sentence = s["tokens"], s["sentence"]
+    none = F.array().cast("array<int>")
+    parts = []
+    singles: dict[str, list[int]] = {}
+    for idx, kw in enumerate(keywords):
+        if kw.kind != "regex" and len(kw.words) == 1:
+            singles.setdefault(kw.words[0], []).append(idx)
+    if singles:
+        owners = F.create_map(*[x for w, ids in singles.items() for x in (F.lit(w), _index_array(ids))])
+        present = F.array_intersect(tokens, _word_array(sorted(singles)))
+        parts.append(F.flatten(F.transform(present, lambda w: F.element_at(owners, w))))
+    regex_i = 0
+    for idx, kw in enumerate(keywords):
+        if kw.kind == "regex":
+            cond = regex_matches(sentence, tokens, kw, F.col(regex_flag_name(regex_i)))
+            regex_i += 1
+        elif len(kw.words) == 1:
+            continue
+        elif kw.kind == "phrase":
+            cond = phrase_matches(sentence, kw)
+        else:
+            cond = bag_matches(tokens, kw)
+        parts.append(F.when(F.coalesce(cond, F.lit(False)), _index_array([idx])).otherwise(none))
     if not parts:
-        return F.array().cast("array<struct<pos:int,term:string>>")
+        return none
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

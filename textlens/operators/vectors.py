@@ -80,18 +80,20 @@ def embed_rows(
     signed = F.coalesce(F.transform("_vec", lambda x: x * F.col("_sign")), zeros(width))
     grouped = joined.groupBy(*carried, "_m").agg(
         Summarizer.sum(array_to_vector(signed)).alias("_sum"),
-        F.count("_vec").alias("n_words"),
+        F.count("_vec").alias("_n"),
         F.count(F.lit(1)).alias("_c"),
     )
+    # _c rows per group = copies x _m exploded tokens, so copies = _c / _m.
+    copies = (F.col("_c") / F.col("_m")).cast("bigint")
     mean = F.when(
-        F.col("n_words") > 0,
-        F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_words")),
+        F.col("_n") > 0,
+        F.transform(vector_to_array("_sum"), lambda x: x / F.col("_n")),
     ).otherwise(zeros(width))
     return grouped.select(
         *carried,
-        F.col("n_words").cast("int").alias("n_words"),
+        (F.col("_n") / copies).cast("int").alias("n_words"),
         mean.alias("vec"),
-        (F.col("_c") / F.col("_m")).cast("bigint").alias("_k"),
+        copies.alias("_k"),
     )
 
 

@@ -456,11 +456,8 @@ def approx_user_reach(spark, data_dir, relative_error: float = 0.01):
     The estimate is capped at freq, since a group cannot have more users than mentions.
     """
     spec = long_list_spec(spark, data_dir)
-    rows = reports.selected_sentences(reports.prepared_records(fragments(spark, data_dir), spec), spec)
-    from textlens.functions.keywords import mentions
-
-    terms = F.filter(mentions(F.col("tokens"), spec.parsed), reports._term_filter(spec.stop, spec.web_noise))
-    exploded = rows.select("user_id", "month", F.explode(terms).alias("_t")).select(F.col("_t.term").alias("term"), "user_id", "month")
+    rows = reports.trend_sentences(reports.prepared_records(fragments(spark, data_dir), spec), spec)
+    exploded = rows.select("user_id", "month", F.explode(reports.trend_terms(spec)).alias("_t")).select(F.col("_t.term").alias("term"), "user_id", "month")
     out = exploded.groupBy("term", "month").agg(
         F.count(F.lit(1)).alias("freq"), F.approx_count_distinct("user_id", relative_error).alias("_u")
     )

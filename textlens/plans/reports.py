@@ -27,6 +27,7 @@ from textlens.functions.keywords import (
     query_words,
     record_matches,
     regex_record_flags,
+    selecting_keywords,
     sentence_matches,
 )
 from textlens.functions.text import all_in, is_web_noise, sentence_structs, whitespace_tokens
@@ -159,6 +160,72 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
+def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Selected sentences for keyword trends, each with ``kws``: the keywords it counts for.
+
+    Repeated drafts are collapsed per keyword: a sentence stops counting for keyword k when the
+    next sentence selected by k contains it. So a keyword's trend never depends on the other
+    keywords of the list, and a long list equals the union of its keywords run alone. All of it
+    runs on the record's sentence array, before the explode.
+    """
+    keep = [c for c in ("record_id", "user_id", "install_id") if c in prepared.columns]
+    keep += spec.dim_names()
+    df = matching_records(prepared, spec)
+    parsed = spec.parsed
+    if spec.mode == "keywords":
+        flags = regex_record_flags(vocabulary(), parsed)
+        df = df.select(*keep, "text", *[c.alias(n) for n, c in flags.items()])
+
+        def kws(s: Column) -> Column:
+            return selecting_keywords(s, parsed)
+
+    else:
+        everyone = F.array(*[F.lit(i) for i in range(len(parsed))]).cast("array<int>")
+
+        def kws(s: Column) -> Column:
+            return everyone
+
+    tagged = F.transform(
+        sentence_structs("text"),
+        lambda s: F.struct(s["sent_pos"].alias("sent_pos"), s["sentence"].alias("sentence"), s["tokens"].alias("tokens"), kws(s).alias("kws")),
+    )
+    if spec.mode == "emoji":
+        tagged = F.filter(tagged, lambda s: has_emoji(s["tokens"]))
+    df = df.select(*keep, F.filter(tagged, lambda s: F.size(s["kws"]) > 0).alias("_chosen"))
+    chosen = F.col("_chosen")
+    if spec.collapses:
+        out = F.filter(F.transform(chosen, _collapse_per_keyword(chosen)), lambda s: F.size(s["kws"]) > 0)
+    else:
+        out = chosen
+    return df.select(*keep, F.explode(out).alias("_s")).select(
+        *keep, *[F.col(f"_s.{c}").alias(c) for c in ("sent_pos", "sentence", "tokens", "kws")]
+    )
+
+
+def _collapse_per_keyword(chosen: Column):
+    def per_sentence(s: Column, i: Column) -> Column:
+        later = F.slice(chosen, i + 2, F.greatest(F.size(chosen), F.lit(1)))
+
+        def still_counts(k: Column) -> Column:
+            nxt = F.get(F.filter(later, lambda t: F.array_contains(t["kws"], k)), 0)
+            return nxt.isNull() | ~nxt["sentence"].contains(s["sentence"])
+
+        return F.struct(
+            s["sent_pos"].alias("sent_pos"), s["sentence"].alias("sentence"), s["tokens"].alias("tokens"),
+            F.filter(s["kws"], still_counts).alias("kws"),
+        )
+
+    return per_sentence
+
+
+def trend_terms(spec: ReportSpec) -> Column:
+    """Mentions of the row's counting keywords (``kws``), stop and noise filters applied."""
+    keep = _term_filter(spec.stop, spec.web_noise)
+    return F.filter(
+        mentions(F.col("tokens"), spec.parsed), lambda m: F.array_contains(F.col("kws"), m["kw"]) & keep(m)
+    )
+
+
 def _term_filter(stop: Sequence[str], web_noise: bool):
     def keep(m: Column) -> Column:
         cond = F.lit(True)
@@ -196,10 +263,9 @@ def _disambiguated(rows: DataFrame, spec: ReportSpec, vectors: DataFrame | None)
 
 def trends(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None) -> DataFrame:
     """term, dims..., freq, users: keyword mentions in the selected sentences."""
-    rows = selected_sentences(prepared_records(records, spec), spec)
+    rows = trend_sentences(prepared_records(records, spec), spec)
     rows, weight = _disambiguated(rows, spec, vectors)
-    terms = F.filter(mentions(F.col("tokens"), spec.parsed), _term_filter(spec.stop, spec.web_noise))
-    return _count_terms(rows, terms, spec, weight)
+    return _count_terms(rows, trend_terms(spec), spec, weight)
 
 
 def co_occurrence(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None) -> DataFrame:

@@ -18,10 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.keywords import mentions
 from textlens.functions.time import bucket
 from textlens.operators.aggregate import min_support
-from textlens.plans.reports import ReportSpec, _term_filter, prepared_records, selected_sentences
+from textlens.plans.reports import ReportSpec, prepared_records, trend_sentences, trend_terms
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 # Typing days touched by one upload day; bounded by the allowed lateness of uploads.
@@ -39,9 +38,8 @@ class DailyTrendsTable:
 
     def _partials(self, batch: DataFrame) -> DataFrame:
         spec = self.spec
-        rows = selected_sentences(prepared_records(batch, spec), spec)
-        found = F.filter(mentions(F.col("tokens"), spec.parsed), _term_filter(spec.stop, spec.web_noise))
-        terms = rows.select("day", "user_id", F.explode(found).alias("_m")).select(
+        rows = trend_sentences(prepared_records(batch, spec), spec)
+        terms = rows.select("day", "user_id", F.explode(trend_terms(spec)).alias("_m")).select(
             "day", "user_id", F.col("_m.term").alias("term")
         )
         return terms.groupBy("day", "term", "user_id").agg(F.count(F.lit(1)).alias("n"))
