@@ -51,6 +51,8 @@ CASES = {
     "scan_side_table": sql.SIDE_TABLE_SQL,
     "stopword_table": sql.STOPWORD_TABLE_SQL,
     "load_word_vectors": sql.WORD_VECTORS_SQL,
+    "trends_report": sql.WEEKLY_KEYWORD_TRENDS_SQL,
+    "co_occurrence_report": sql.WEEKLY_CO_OCCURRENCE_SQL,
 }
 
 

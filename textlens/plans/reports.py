@@ -111,7 +111,9 @@ def prepared_records(records: DataFrame, spec: ReportSpec) -> DataFrame:
         df = df.where(spec.row_filter)
     dims = spec.dim_columns()
     base = [c for c in BASE_COLUMNS if c in df.columns]
-    df = spread(df.select(*base, *[c.alias(n) for n, c in dims]))
+    df = df.select(*base, *[c.alias(n) for n, c in dims])
+    if spec.extra.get("spread", True):
+        df = spread(df)
     if dims:
         df = df.where(complete_condition(df, [n for n, _ in dims]))
     return df

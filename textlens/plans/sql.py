@@ -305,3 +305,106 @@ WORD_VECTORS_SQL = r"""WITH parsed AS (
     AND len(list_filter(f[2:], lambda c: NOT regexp_full_match(c, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))) = 0
 )
 SELECT word, max(vec) AS vec FROM ok GROUP BY word"""
+
+# ---------------------------------------------------------------- keyword reports
+
+_STOP = f"""stop AS (
+  SELECT DISTINCT w AS word FROM (
+    SELECT lower(trim(word)) AS w FROM stopword_lines UNION ALL SELECT unnest([{_quote(BUILTIN_STOPWORDS)}])
+  ) WHERE w <> ''
+)"""
+
+
+def _keyword_conditions(keywords) -> list[tuple[str, str]]:
+    """(selection condition over tokens/sentence/rec_ok_i, kind) per keyword, in list order."""
+    out = []
+    regex_i = 0
+    for k in keywords:
+        if k.startswith("regex:"):
+            p = k[len("regex:"):]
+            cond = (
+                f"(len(list_filter(tokens, lambda t: regexp_matches(t, '(?i)^(?:{p})'))) > 0 "
+                f"OR (contains(sentence, '{p.replace('_', ' ')}') AND rec_ok_{regex_i}))"
+            )
+            regex_i += 1
+        elif "_" in k:
+            cond = f"contains(' ' || sentence || ' ', ' {k.replace('_', ' ')} ')"
+        else:
+            cond = "(" + " AND ".join(f"list_contains(tokens, '{w}')" for w in k.split()) + ")"
+        out.append((cond, k))
+    return out
+
+
+def _keyword_records(keywords) -> str:
+    flags = []
+    regex_i = 0
+    for k in keywords:
+        if k.startswith("regex:"):
+            p = k[len("regex:"):]
+            flags.append(f"len(list_filter({KW_VOCAB}, lambda t: regexp_matches(t, '(?i)^(?:{p})'))) > 0 AS rec_ok_{regex_i}")
+            regex_i += 1
+    extra = "".join(", " + f for f in flags)
+    return f"""krecs AS (
+  SELECT row_number() OVER () AS rid, record_id, user_id, ts, text{extra} FROM recs
+  WHERE {FLAGS_OK} AND {_record_match(KW_VOCAB, keywords)}
+)""", tuple(f"rec_ok_{i}" for i in range(regex_i))
+
+
+def _trends_sql(keywords, freq_limit: int, users_limit: int) -> str:
+    krecs, flags = _keyword_records(keywords)
+    sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags))
+    selections = " UNION ALL ".join(
+        f"SELECT rid, user_id, ts, sent_pos, sentence, tokens, {i} AS k FROM sents2 WHERE {cond}"
+        for i, (cond, _) in enumerate(_keyword_conditions(keywords))
+    )
+    mention_cases = []
+    for i, k in enumerate(keywords):
+        if k.startswith("regex:"):
+            p = k[len("regex:"):]
+            mention_cases.append(f"WHEN k = {i} AND regexp_matches(tokens[j + 1], '(?i)^(?:{p})') THEN tokens[j + 1]")
+        else:
+            words = k.replace("_", " ").split()
+            n = len(words)
+            window = " || ' ' || ".join(f"tokens[j + {m + 1}]" for m in range(n))
+            mention_cases.append(f"WHEN k = {i} AND j + {n} <= len(tokens) AND {window} = '{' '.join(words)}' THEN '{' '.join(words)}'")
+    return f"""WITH {RECORDS}, {krecs}, {sents}, {_STOP}, selected AS ({selections}
+), kept AS (
+  SELECT * FROM (
+    SELECT *, lead(sentence) OVER (PARTITION BY rid, k ORDER BY sent_pos) AS next_sentence FROM selected
+  ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)
+), found AS (
+  SELECT user_id, ts, CASE {' '.join(mention_cases)} END AS term
+  FROM (SELECT *, unnest(range(len(tokens))) AS j FROM kept)
+)
+SELECT term, {_week('ts')} AS bucket, count(*) AS freq, count(DISTINCT user_id) AS users
+FROM found
+WHERE term IS NOT NULL
+  AND NOT list_has_all((SELECT list(word) FROM stop), string_split(term, ' '))
+  AND NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')
+GROUP BY 1, 2
+HAVING count(*) >= {freq_limit} AND count(DISTINCT user_id) >= {users_limit}"""
+
+
+def _co_occurrence_sql(keywords, freq_limit: int, users_limit: int) -> str:
+    krecs, flags = _keyword_records(keywords)
+    sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags))
+    any_cond = " OR ".join(c for c, _ in _keyword_conditions(keywords))
+    return f"""WITH {RECORDS}, {krecs}, {sents}, {_STOP}, selected AS (
+  SELECT * FROM sents2 WHERE {any_cond}
+), kept AS (
+  SELECT * FROM (
+    SELECT *, lead(sentence) OVER (PARTITION BY rid ORDER BY sent_pos) AS next_sentence FROM selected
+  ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)
+), terms AS (
+  SELECT user_id, ts, unnest(tokens) AS term FROM kept
+)
+SELECT term, {_week('ts')} AS bucket, count(*) AS freq, count(DISTINCT user_id) AS users
+FROM terms
+WHERE term NOT IN (SELECT word FROM stop)
+  AND NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')
+GROUP BY 1, 2
+HAVING count(*) >= {freq_limit} AND count(DISTINCT user_id) >= {users_limit}"""
+
+
+WEEKLY_KEYWORD_TRENDS_SQL = _trends_sql(jobs.KEYWORDS, 5, 5)
+WEEKLY_CO_OCCURRENCE_SQL = _co_occurrence_sql(jobs.KEYWORDS, 5, 5)

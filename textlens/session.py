@@ -68,6 +68,8 @@ def spread(df):
     checkpoint folder), which is a barrier. The split count is known at planning time: on a large
     input (thousands of splits) this is a no-op, with no shuffle and no write.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.time import bucket
 from textlens.operators.aggregate import min_support
+from textlens.sources.sinks import path_exists
 from textlens.plans.reports import ReportSpec, prepared_records, trend_sentences, trend_terms
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -34,6 +35,7 @@ class DailyTrendsTable:
         spec.time_division = "days"
         spec.bucket_name = "day"
         spec.freq_limit = spec.users_limit = None
+        spec.extra["spread"] = False  # one upload day is small; no need to spread it
         self.spec = spec
 
     def _partials(self, batch: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ class DailyTrendsTable:
 
     def _recompute(self, days: list[str]) -> None:
         base = f"{self.root}/partials"
-        paths = [f"{base}/day={d}" for d in days]
+        paths = [p for p in (f"{base}/day={d}" for d in days) if path_exists(self.spark, p)]
+        if not paths:
+            return
         partials = self.spark.read.option("basePath", base).parquet(*paths)
         table = partials.groupBy(F.col("day").cast("string").alias("day"), "term").agg(
             F.sum("n").cast("bigint").alias("freq"), F.count_distinct("user_id").cast("bigint").alias("users")
