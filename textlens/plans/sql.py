@@ -8,7 +8,7 @@ cut by inserting a line break after end marks; lambdas use DuckDB's ``lambda x:
 
 from __future__ import annotations
 
-from textlens.functions.wordlists import BUILTIN_STOPWORDS
+from textlens.functions.wordlists import BUILTIN_STOPWORDS, EMOJI_SYMBOLS
 from textlens.plans import jobs
 
 
@@ -335,7 +335,7 @@ def _keyword_conditions(keywords) -> list[tuple[str, str]]:
     return out
 
 
-def _keyword_records(keywords) -> str:
+def _keyword_records(keywords, where: str, dims, source: str) -> tuple[str, tuple[str, ...]]:
     flags = []
     regex_i = 0
     for k in keywords:
@@ -343,68 +343,157 @@ def _keyword_records(keywords) -> str:
             p = k[len("regex:"):]
             flags.append(f"len(list_filter({KW_VOCAB}, lambda t: regexp_matches(t, '(?i)^(?:{p})'))) > 0 AS rec_ok_{regex_i}")
             regex_i += 1
-    extra = "".join(", " + f for f in flags)
+    extra = "".join(", " + f for f in flags) + "".join(f", {expr} AS {name}" for name, expr in dims)
     return f"""krecs AS (
-  SELECT row_number() OVER () AS rid, record_id, user_id, ts, text{extra} FROM recs
-  WHERE {FLAGS_OK} AND {_record_match(KW_VOCAB, keywords)}
+  SELECT row_number() OVER () AS rid, record_id, user_id, ts, text{extra} FROM {source}
+  WHERE {where}
 )""", tuple(f"rec_ok_{i}" for i in range(regex_i))
 
 
-def _trends_sql(keywords, freq_limit: int, users_limit: int) -> str:
-    krecs, flags = _keyword_records(keywords)
-    sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags))
-    selections = " UNION ALL ".join(
-        f"SELECT rid, user_id, ts, sent_pos, sentence, tokens, {i} AS k FROM sents2 WHERE {cond}"
-        for i, (cond, _) in enumerate(_keyword_conditions(keywords))
-    )
-    mention_cases = []
-    for i, k in enumerate(keywords):
-        if k.startswith("regex:"):
-            p = k[len("regex:"):]
-            mention_cases.append(f"WHEN k = {i} AND regexp_matches(tokens[j + 1], '(?i)^(?:{p})') THEN tokens[j + 1]")
-        else:
-            words = k.replace("_", " ").split()
-            n = len(words)
-            window = " || ' ' || ".join(f"tokens[j + {m + 1}]" for m in range(n))
-            mention_cases.append(f"WHEN k = {i} AND j + {n} <= len(tokens) AND {window} = '{' '.join(words)}' THEN '{' '.join(words)}'")
+_NOISE = "NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')"
+_ALL_STOP = "NOT list_has_all((SELECT list(word) FROM stop), string_split(term, ' '))"
+_EMOJI = (
+    r"(regexp_matches(t, '^[\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{2600}-\x{26FF}]') "
+    + f"OR t IN ({_quote(EMOJI_SYMBOLS)}))"
+)
+
+
+def _report_sql(
+    kind: str,
+    keywords,
+    bucket: tuple[str, str] | None = ("bucket", "week"),
+    dims=(),
+    freq_limit: int = 1,
+    users_limit: int = 1,
+    mode: str = "keywords",
+    n: int = 1,
+    drop_bad: bool = True,
+    extra_where: str = "TRUE",
+    source: str = "recs",
+) -> str:
+    """A trends or co-occurrence report over ``source`` (a CTE in the record layout)."""
+    buckets = {"day": _day, "week": _week, "month": _month, "year": _year}
+    all_dims = ([(bucket[0], buckets[bucket[1]]("ts"))] if bucket else []) + list(dims)
+    where = [extra_where] + ([FLAGS_OK] if drop_bad else [])
+    where += [f"{expr} IS NOT NULL" for _, expr in all_dims]
+    conds = _keyword_conditions(keywords)
+    record_kw = _record_match(KW_VOCAB, keywords) if keywords else "FALSE"
+    if mode == "keywords":
+        where.append(record_kw)
+    elif mode == "emoji":
+        where.append(f"(len(list_filter({KW_VOCAB}, lambda t: {_EMOJI})) > 0 OR {record_kw})")
+    krecs, flags = _keyword_records(keywords, " AND ".join(where), all_dims, source)
+    names = [name for name, _ in all_dims]
+    sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags, *names))
+    if kind == "trends":
+        selections = " UNION ALL ".join(
+            f"SELECT *, {i} AS k FROM sents2 WHERE {cond}" for i, (cond, _) in enumerate(conds)
+        )
+        part = "rid, k"
+    elif mode == "keywords":
+        selections = "SELECT *, 0 AS k FROM sents2 WHERE " + " OR ".join(c for c, _ in conds)
+        part = "rid"
+    elif mode == "emoji":
+        selections = f"SELECT *, 0 AS k FROM sents2 WHERE len(list_filter(tokens, lambda t: {_EMOJI})) > 0"
+        part = None
+    else:
+        selections = "SELECT *, 0 AS k FROM sents2"
+        part = None
+    if part and mode == "keywords":
+        kept = f"""SELECT * FROM (
+    SELECT *, lead(sentence) OVER (PARTITION BY {part} ORDER BY sent_pos) AS next_sentence FROM selected
+  ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)"""
+    else:
+        kept = "SELECT * FROM selected"
+    dim_cols = "".join(f", {d}" for d in names)
+    if kind == "trends":
+        cases = []
+        for i, k in enumerate(keywords):
+            if k.startswith("regex:"):
+                p = k[len("regex:"):]
+                cases.append(f"WHEN k = {i} AND regexp_matches(tokens[j + 1], '(?i)^(?:{p})') THEN tokens[j + 1]")
+            else:
+                words = k.replace("_", " ").split()
+                window = " || ' ' || ".join(f"tokens[j + {m + 1}]" for m in range(len(words)))
+                cases.append(
+                    f"WHEN k = {i} AND j + {len(words)} <= len(tokens) AND {window} = '{' '.join(words)}' THEN '{' '.join(words)}'"
+                )
+        terms = f"""SELECT user_id{dim_cols}, CASE {' '.join(cases)} END AS term
+  FROM (SELECT *, unnest(range(len(tokens))) AS j FROM kept)"""
+    else:
+        window = " || ' ' || ".join(f"tokens[j + {m + 1}]" for m in range(n))
+        terms = f"""SELECT user_id{dim_cols}, {window} AS term
+  FROM (SELECT *, unnest(range(greatest(len(tokens) - {n - 1}, 0))) AS j FROM kept)"""
+    group = ", ".join(str(i + 2) for i in range(len(names)))
     return f"""WITH {RECORDS}, {krecs}, {sents}, {_STOP}, selected AS ({selections}
-), kept AS (
-  SELECT * FROM (
-    SELECT *, lead(sentence) OVER (PARTITION BY rid, k ORDER BY sent_pos) AS next_sentence FROM selected
-  ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)
-), found AS (
-  SELECT user_id, ts, CASE {' '.join(mention_cases)} END AS term
-  FROM (SELECT *, unnest(range(len(tokens))) AS j FROM kept)
+), kept AS ({kept}
+), found AS ({terms}
 )
-SELECT term, {_week('ts')} AS bucket, count(*) AS freq, count(DISTINCT user_id) AS users
+SELECT term{dim_cols}, count(*) AS freq, count(DISTINCT user_id) AS users
 FROM found
-WHERE term IS NOT NULL
-  AND NOT list_has_all((SELECT list(word) FROM stop), string_split(term, ' '))
-  AND NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')
-GROUP BY 1, 2
+WHERE term IS NOT NULL AND {_ALL_STOP} AND {_NOISE}
+GROUP BY 1{', ' + group if group else ''}
 HAVING count(*) >= {freq_limit} AND count(DISTINCT user_id) >= {users_limit}"""
 
 
-def _co_occurrence_sql(keywords, freq_limit: int, users_limit: int) -> str:
-    krecs, flags = _keyword_records(keywords)
-    sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags))
-    any_cond = " OR ".join(c for c, _ in _keyword_conditions(keywords))
-    return f"""WITH {RECORDS}, {krecs}, {sents}, {_STOP}, selected AS (
-  SELECT * FROM sents2 WHERE {any_cond}
-), kept AS (
-  SELECT * FROM (
-    SELECT *, lead(sentence) OVER (PARTITION BY rid ORDER BY sent_pos) AS next_sentence FROM selected
-  ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)
-), terms AS (
-  SELECT user_id, ts, unnest(tokens) AS term FROM kept
+_SUBDIVISION = "CASE WHEN len(geo.subdivisions) > 0 THEN geo.subdivisions[1].name END"
+
+WEEKLY_KEYWORD_TRENDS_SQL = _report_sql("trends", jobs.KEYWORDS, freq_limit=5, users_limit=5)
+WEEKLY_CO_OCCURRENCE_SQL = _report_sql("co_occurrence", jobs.KEYWORDS, freq_limit=5, users_limit=5)
+WEEKLY_CITY_TRENDS_SQL = _report_sql(
+    "trends", jobs.KEYWORDS, ("week", "week"), [("city", "geo.city.name"), ("subdivision", _SUBDIVISION)], 5, 5
 )
-SELECT term, {_week('ts')} AS bucket, count(*) AS freq, count(DISTINCT user_id) AS users
-FROM terms
-WHERE term NOT IN (SELECT word FROM stop)
-  AND NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')
-GROUP BY 1, 2
-HAVING count(*) >= {freq_limit} AND count(DISTINCT user_id) >= {users_limit}"""
+BRAND_WEEKLY_TRENDS_SQL = _report_sql(
+    "trends", jobs.KEYWORDS, ("week", "week"), [("brand", "lower(trim(device_brand))")],
+    extra_where="(lower(device_brand) IN ('velmora') OR regexp_matches(device_brand, '(?i)^tar'))",
+)
+COHORT_MONTHLY_CO_OCCURRENCE_SQL = _report_sql(
+    "co_occurrence", jobs.KEYWORDS, ("month", "month"), freq_limit=2, users_limit=2,
+    extra_where="user_id IN (SELECT DISTINCT lower(trim(member_uuid)) FROM cohort_members "
+    "WHERE cohort = 'beta_testers' AND kind = 'user')",
+)
+LANGUAGE_DAILY_FOURGRAMS_SQL = _report_sql(
+    "co_occurrence", (), ("day", "day"), [("languages", "array_to_string(enabled_languages, ',')")],
+    mode="all", n=4, drop_bad=False,
+)
+EMOJI_FOURGRAMS_SQL = _report_sql("co_occurrence", jobs.KEYWORDS, mode="emoji", n=4)
 
 
-WEEKLY_KEYWORD_TRENDS_SQL = _trends_sql(jobs.KEYWORDS, 5, 5)
-WEEKLY_CO_OCCURRENCE_SQL = _co_occurrence_sql(jobs.KEYWORDS, 5, 5)
+def _mention_cases(keywords) -> str:
+    cases = []
+    for i, k in enumerate(keywords):
+        if k.startswith("regex:"):
+            p = k[len("regex:"):]
+            cases.append(f"WHEN k = {i} AND regexp_matches(tokens[j + 1], '(?i)^(?:{p})') THEN tokens[j + 1]")
+        else:
+            words = k.replace("_", " ").split()
+            window = " || ' ' || ".join(f"tokens[j + {m + 1}]" for m in range(len(words)))
+            cases.append(
+                f"WHEN k = {i} AND j + {len(words)} <= len(tokens) AND {window} = '{' '.join(words)}' THEN '{' '.join(words)}'"
+            )
+    return "CASE " + " ".join(cases) + " END"
+
+
+KEYWORD_MENTIONS_SQL = f"""WITH {RECORDS}, {SENTENCES}
+SELECT record_id, sent_pos, CAST(j AS INTEGER) AS pos, term FROM (
+  SELECT record_id, sent_pos, j, {_mention_cases(jobs.KEYWORDS)} AS term
+  FROM (SELECT *, unnest(range({len(jobs.KEYWORDS)})) AS k FROM sents2), LATERAL (SELECT unnest(range(len(tokens))) AS j)
+) WHERE term IS NOT NULL"""
+
+_LITERALS = [k.replace("_", " ") for k in jobs.KEYWORDS if not k.startswith("regex:")]
+ATTRIBUTED_SENTENCES_SQL = f"""WITH {RECORDS}, {SENTENCES}
+SELECT record_id, sent_pos,
+       CASE {' '.join(f"WHEN contains(sentence, '{w}') THEN '{w}'" for w in _LITERALS)} ELSE 'query not found' END AS keyword
+FROM sents2"""
+
+EMOJI_SENTENCES_SQL = f"""WITH {RECORDS}, {SENTENCES}
+SELECT record_id, sent_pos, sentence FROM sents2 WHERE len(list_filter(tokens, lambda t: {_EMOJI})) > 0"""
+
+_COLLAPSE_RECS, _COLLAPSE_FLAGS = _keyword_records(jobs.KEYWORDS, _record_match(KW_VOCAB, jobs.KEYWORDS), (), "recs")
+COLLAPSED_SENTENCES_SQL = f"""WITH {RECORDS}, {_COLLAPSE_RECS},
+{_sentences("krecs", ("rid", "record_id", "user_id", "ts", *_COLLAPSE_FLAGS))}, selected AS (
+  SELECT * FROM sents2 WHERE {" OR ".join(c for c, _ in _keyword_conditions(jobs.KEYWORDS))}
+)
+SELECT record_id, sent_pos, sentence FROM (
+  SELECT *, lead(sentence) OVER (PARTITION BY rid ORDER BY sent_pos) AS next_sentence FROM selected
+) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)"""

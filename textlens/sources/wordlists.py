@@ -11,7 +11,7 @@ from textlens.functions.wordlists import BUILTIN_STOPWORDS
 
 VECTOR_WIDTH = 300
 # A component must be a plain decimal number (optional sign, fraction and exponent).
-DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Above this many words a stop list is refused rather than inlined into a plan.
 MAX_STOPWORDS = 200_000
 
@@ -50,12 +50,13 @@ def load_word_vectors(lines: DataFrame, column: str = "line", width: int = VECTO
     short, empty and malformed lines drop out. When a word has several lines the greatest vector
     (component by component) wins; words keep their case.
     """
-    fields = F.split(F.trim(F.col(column)), " +")
-    parsed = lines.select(fields.alias("f")).select(
-        F.col("f")[0].alias("word"), F.slice(F.col("f"), 2, width + 1).alias("comps"), F.size("f").alias("n")
+    line = F.regexp_replace(F.trim(F.col(column)), " +", " ")
+    # One check per line: a word, then exactly ``width`` decimal components.
+    well_formed = line.rlike(f"^[^ ]+(?: {DECIMAL}){{{width}}}$")
+    fields = F.split(line, " ")
+    vecs = lines.where(well_formed).select(
+        fields[0].alias("word"), F.transform(F.slice(fields, 2, width), lambda c: c.cast("double")).alias("vec")
     )
-    ok = (F.col("n") == width + 1) & F.forall(F.col("comps"), lambda c: c.rlike(DECIMAL)) & (F.col("word") != "")
-    vecs = parsed.where(ok).select("word", F.transform("comps", lambda c: c.cast("double")).alias("vec"))
     return vecs.groupBy("word").agg(F.max("vec").alias("vec"))
 
 
