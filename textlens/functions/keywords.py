@@ -17,6 +17,7 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textlens.functions.literals import cached_literal, in_words, word_array
 from textlens.functions.text import windows
 from textlens.functions.wordlists import EMOJI_START, EMOJI_SYMBOLS
 
@@ -90,7 +91,7 @@ def query_words(keywords: Iterable[Keyword]) -> list[str]:
 
 
 def _word_array(words: Iterable[str]) -> Column:
-    return F.array(*[F.lit(w) for w in words]).cast("array<string>")
+    return word_array(words)
 
 
 def _word_keywords(keywords):
@@ -112,7 +113,7 @@ def _all_words_present(tokens: Column, keywords) -> Column:
         pool = tokens
         if len(multi) > NARROW_ABOVE:
             vocab = sorted({w for k in multi for w in k.words})
-            pool = F.filter(tokens, lambda t: t.isin(vocab))
+            pool = F.filter(tokens, lambda t: in_words(t, vocab))
         for k in multi:
             cond = cond | F.forall(_word_array(k.words), _contained_in(pool))
     return cond
@@ -123,7 +124,7 @@ def _contained_in(pool: Column):
 
 
 def _term_in(terms: list[str]):
-    return lambda w: w["term"].isin(terms)
+    return lambda w: in_words(w["term"], terms)
 
 
 def _term_starts(kw: Keyword):
@@ -200,8 +201,10 @@ def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
             by_length.setdefault(len(kw.words), {}).setdefault(kw.term, []).append(idx)
     for n, terms in sorted(by_length.items()):
         hits = F.filter(windows(tokens, n), _term_in(sorted(terms)))
-        owners = F.create_map(
-            *[x for t, ids in terms.items() for x in (F.lit(t), F.array(*[F.lit(i) for i in ids]))]
+        owner_items = tuple((t, tuple(ids)) for t, ids in sorted(terms.items()))
+        owners = cached_literal(
+            ("term owners", owner_items),
+            lambda items=owner_items: F.create_map(*[x for t, ids in items for x in (F.lit(t), _index_array(ids))]),
         )
         parts.append(
             F.flatten(
@@ -243,7 +246,11 @@ def selecting_keywords(s: Column, keywords: tuple[Keyword, ...]) -> Column:
         if kw.kind != "regex" and len(kw.words) == 1:
             singles.setdefault(kw.words[0], []).append(idx)
     if singles:
-        owners = F.create_map(*[x for w, ids in singles.items() for x in (F.lit(w), _index_array(ids))])
+        single_items = tuple((w, tuple(ids)) for w, ids in sorted(singles.items()))
+        owners = cached_literal(
+            ("single owners", single_items),
+            lambda items=single_items: F.create_map(*[x for w, ids in items for x in (F.lit(w), _index_array(ids))]),
+        )
         present = F.array_intersect(tokens, _word_array(sorted(singles)))
         parts.append(F.flatten(F.transform(present, lambda w: F.element_at(owners, w))))
     regex_i = 0
@@ -274,7 +281,7 @@ def first_keyword(sentence: Column, keywords: tuple[Keyword, ...]) -> Column:
 
 
 def is_emoji(token: Column) -> Column:
-    return token.rlike(EMOJI_START) | token.isin(list(EMOJI_SYMBOLS))
+    return token.rlike(EMOJI_START) | in_words(token, EMOJI_SYMBOLS)
 
 
 def has_emoji(tokens: Column) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textlens.functions.literals import in_words
+
 # A run of end marks followed by white space closes a sentence; a line break always does.
 END_MARK_RUN = r"([.!?]+)(?=[\s\p{Z}])"
 LINE_BREAK = r"[\r\n]"
@@ -68,7 +70,8 @@ def all_in(words: Column, vocabulary: list[str]) -> Column:
     """True when every element of the array is in the given word list."""
     if not vocabulary:
         return F.size(words) < 0
-    return F.forall(words, lambda w: w.isin(vocabulary))
+    vocabulary = list(vocabulary)
+    return F.forall(words, lambda w: in_words(w, vocabulary))
 
 
 def is_web_noise(term: Column | str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.literals import in_words
 from textlens.functions.wordlists import DEFAULT_CONCEPTS, EMBED_WORD, EMOTICON_WORDS
 from textlens.operators.text import check_inline
 from textlens.sources.wordlists import VECTOR_WIDTH
@@ -40,10 +41,10 @@ def countable_tokens(tokens: Column, excluded: Sequence[str]) -> Column:
     excluded = check_inline(excluded)
 
     def cond(t: Column) -> Column:
-        return t.rlike(EMBED_WORD) | t.isin(list(EMOTICON_WORDS))
+        return t.rlike(EMBED_WORD) | in_words(t, EMOTICON_WORDS)
 
     if excluded:
-        return F.filter(tokens, lambda t: cond(t) & ~t.isin(excluded))
+        return F.filter(tokens, lambda t: cond(t) & ~in_words(t, excluded))
     return F.filter(tokens, cond)
 
 
