@@ -17,7 +17,7 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textlens.functions.literals import cached_literal, in_words, word_array
+from textlens.functions.literals import in_words, index_map, word_array
 from textlens.functions.text import windows
 from textlens.functions.wordlists import EMOJI_START, EMOJI_SYMBOLS
 
@@ -201,11 +201,7 @@ def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
             by_length.setdefault(len(kw.words), {}).setdefault(kw.term, []).append(idx)
     for n, terms in sorted(by_length.items()):
         hits = F.filter(windows(tokens, n), _term_in(sorted(terms)))
-        owner_items = tuple((t, tuple(ids)) for t, ids in sorted(terms.items()))
-        owners = cached_literal(
-            ("term owners", owner_items),
-            lambda items=owner_items: F.create_map(*[x for t, ids in items for x in (F.lit(t), _index_array(ids))]),
-        )
+        owners = index_map(sorted(terms.items()))
         parts.append(
             F.flatten(
                 F.transform(
@@ -232,25 +228,21 @@ def _with_kw(idx: int):
 
 
 def _index_array(ids) -> Column:
-    return F.array(*[F.lit(i) for i in ids]).cast("array<int>")
+    return F.array(*[F.lit(int(i)) for i in ids])
 
 
 def selecting_keywords(s: Column, keywords: tuple[Keyword, ...]) -> Column:
     """array<int>: indices of the keywords that select the sentence struct ``s`` (see
     :func:`sentence_matches` for the rules, which this spells out per keyword)."""
     tokens, sentence = s["tokens"], s["sentence"]
-    none = F.array().cast("array<int>")
+    none = F.expr("CAST(array() AS array<int>)")
     parts = []
     singles: dict[str, list[int]] = {}
     for idx, kw in enumerate(keywords):
         if kw.kind != "regex" and len(kw.words) == 1:
             singles.setdefault(kw.words[0], []).append(idx)
     if singles:
-        single_items = tuple((w, tuple(ids)) for w, ids in sorted(singles.items()))
-        owners = cached_literal(
-            ("single owners", single_items),
-            lambda items=single_items: F.create_map(*[x for w, ids in items for x in (F.lit(w), _index_array(ids))]),
-        )
+        owners = index_map(sorted(singles.items()))
         present = F.array_intersect(tokens, _word_array(sorted(singles)))
         parts.append(F.flatten(F.transform(present, lambda w: F.element_at(owners, w))))
     regex_i = 0

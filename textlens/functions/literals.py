@@ -49,10 +49,26 @@ def in_words(col: Column, words: Iterable[str]) -> Column:
     return Column(col._jc.isin(_remember(_seqs, key, build)))
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def word_array(words: Iterable[str]) -> Column:
-    """A literal ``array<string>`` column, built on the JVM once per list."""
+    """A literal ``array<string>`` column, parsed by the JVM in one call and kept per list."""
     key = (_context_key(), tuple(words))
-    return _remember(_arrays, key, lambda: F.array(*[F.lit(w) for w in key[1]]).cast("array<string>"))
+    return _remember(_arrays, key, lambda: F.expr(f"CAST(array({', '.join(sql_string(w) for w in key[1])}) AS array<string>)"))
+
+
+def index_map(items) -> Column:
+    """A literal ``map<string, array<int>>`` from (key, indices) pairs, in one JVM call."""
+    items = tuple((k, tuple(ids)) for k, ids in items)
+
+    def build() -> Column:
+        body = ", ".join(f"{sql_string(k)}, array({', '.join(str(int(i)) for i in ids)})" for k, ids in items)
+        return F.expr(f"map({body})")
+
+    return _remember(_arrays, (_context_key(), "index map", items), build)
 
 
 def cached_literal(key, build) -> Column:
