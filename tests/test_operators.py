@@ -194,3 +194,16 @@ def test_keyword_parsing():
     kws = parse_keywords([" Foo ", "foo", "a_b", "a b", "regex:X_y", "", "REGEX:z"])
     assert [(k.kind, k.text) for k in kws] == [("bag", "foo"), ("phrase", "a_b"), ("bag", "a b"), ("regex", "regex:X_y"), ("regex", "regex:z")]
     assert kws[3].literal == "X y"
+
+
+def test_sample_files_keeps_whole_files(spark, tmp_path):
+    from textlens.sources.corpus import sample_files
+
+    folder = str(tmp_path / "parts")
+    spark.range(1000).repartition(10).write.parquet(folder)
+    a = sample_files(spark, folder, 0.3, seed=5)
+    b = sample_files(spark, folder, 0.3, seed=5)
+    assert sorted(a.inputFiles()) == sorted(b.inputFiles())
+    assert 1 <= len(a.inputFiles()) <= 10
+    assert a.count() == sum(spark.read.parquet(f).count() for f in a.inputFiles())
+    assert len(sample_files(spark, folder, 1.0, seed=5).inputFiles()) == 10

@@ -149,3 +149,27 @@ def sample_rows(records: DataFrame, fraction: float | None, seed: int) -> DataFr
 def uniform_hash(*cols: Column) -> Column:
     """A number in [0, 1) that depends only on the given values."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def sample_files(spark: SparkSession, path: str, fraction: float, seed: int, fmt: str = "parquet") -> DataFrame:
+    """Read only a sample of a folder's files: one file always, each other with probability
+    ``fraction``. Unlike row sampling, unread files cost nothing.
+
+    The choice depends only on the seed and the file names (listed by Spark's file index, not by
+    reading data), so the same seed picks the same files.
+    """
+    import hashlib
+
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must lie in (0, 1]")
+    files = sorted(spark.read.format(fmt).load(path).inputFiles())
+    if not files:
+        raise FileNotFoundError(path)
+
+    def draw(name: str) -> float:
+        digest = hashlib.sha256(f"{seed}:{name}".encode()).digest()
+        return int.from_bytes(digest[:8], "big") / float(1 << 64)
+
+    ranked = sorted(files, key=draw)
+    chosen = [ranked[0]] + [f for f in ranked[1:] if draw(f) < fraction]
+    return spark.read.format(fmt).option("basePath", path).load(chosen)
