@@ -17,8 +17,8 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textlens.functions.literals import in_words, index_map, word_array
-from textlens.functions.text import windows
+from textlens.functions.literals import in_words, index_map, sql_string, word_array
+from textlens.functions.text import window_starts_sql, windows, words_sql
 from textlens.functions.wordlists import EMOJI_START, EMOJI_SYMBOLS
 
 NOT_FOUND = "query not found"
@@ -223,6 +223,35 @@ def mentions(tokens: Column, keywords: tuple[Keyword, ...]) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
+def mentions_sql(tokens: str, keywords: tuple[Keyword, ...]) -> str:
+    """SQL form of :func:`mentions` over the column named ``tokens``."""
+    parts = []
+    by_length: dict[int, dict[str, list[int]]] = {}
+    for idx, kw in enumerate(keywords):
+        if kw.kind != "regex":
+            by_length.setdefault(len(kw.words), {}).setdefault(kw.term, []).append(idx)
+    for n, terms in sorted(by_length.items()):
+        owners = "map(" + ", ".join(
+            f"{sql_string(t)}, array({', '.join(str(i) for i in ids)})" for t, ids in sorted(terms.items())
+        ) + ")"
+        wins = f"transform({window_starts_sql(tokens, n)}, _i -> struct(_i AS pos, array_join(slice({tokens}, _i + 1, {n}), ' ') AS term))"
+        hits = f"filter({wins}, _w -> _w.term IN ({words_sql(sorted(terms))}))"
+        parts.append(
+            f"flatten(transform({hits}, _h -> transform(element_at({owners}, _h.term), "
+            "_k -> struct(_h.pos AS pos, _h.term AS term, _k AS kw))))"
+        )
+    indexed = f"transform({tokens}, (_t, _i) -> struct(_i AS pos, _t AS term))"
+    for idx, kw in enumerate(keywords):
+        if kw.kind == "regex":
+            parts.append(
+                f"transform(filter({indexed}, _x -> _x.term RLIKE {sql_string(kw.anchored)}), "
+                f"_x -> struct(_x.pos AS pos, _x.term AS term, {idx} AS kw))"
+            )
+    if not parts:
+        return "CAST(array() AS array<struct<pos:int,term:string,kw:int>>)"
+    return parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
+
+
 def _with_kw(idx: int):
     return lambda x: F.struct(x["pos"].alias("pos"), x["term"].alias("term"), F.lit(idx).alias("kw"))
 

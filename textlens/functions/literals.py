@@ -51,7 +51,8 @@ def in_words(col: Column, words: Iterable[str]) -> Column:
 
 def sql_string(text: str) -> str:
     """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r")
+    return "'" + escaped + "'"
 
 
 def word_array(words: Iterable[str]) -> Column:

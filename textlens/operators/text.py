@@ -16,6 +16,7 @@ from textlens.functions.text import (
     all_in,
     is_web_noise,
     punctuation_tokens,
+    term_windows_sql,
     sentence_structs,
     windows,
 )
@@ -40,8 +41,14 @@ def tokenize_punctuation(df: DataFrame, sentence: str = "sentence") -> DataFrame
     return df.withColumn("tokens", punctuation_tokens(sentence))
 
 
-def collapse_repeats(selected: Column) -> Column:
+def collapse_repeats(selected: Column | str) -> Column:
     """Drop each element whose ``sentence`` is contained in the next element's; the last stays."""
+    if isinstance(selected, str):
+        a = f"`{selected}`"
+        return F.expr(
+            f"filter({a}, (_s, _i) -> _i = size({a}) - 1 "
+            f"OR NOT coalesce(contains(get({a}, _i + 1).sentence, _s.sentence), false))"
+        )
     return F.filter(
         selected,
         lambda s, i: (i == F.size(selected) - 1)
@@ -56,13 +63,15 @@ def check_inline(words: Sequence[str]) -> list[str]:
     return words
 
 
-def term_windows(tokens: Column, n, stop: Sequence[str] = (), web_noise: bool = False) -> Column:
+def term_windows(tokens: Column | str, n, stop: Sequence[str] = (), web_noise: bool = False) -> Column:
     """array<struct<pos, term>> of the terms of one sentence, filtered before the explode.
 
     ``n`` is a window length, or ``"all"`` for the whole sentence as one term. A window made only
     of stop words is dropped; with ``web_noise`` a term that looks like a web address is dropped.
     """
     stop = check_inline(stop)
+    if isinstance(tokens, str):
+        return F.expr(term_windows_sql(tokens, n, stop, web_noise))
     if n == "all":
         terms = F.array(
             F.struct(F.lit(0).alias("pos"), F.array_join(tokens, " ").alias("term"), tokens.alias("words"))
@@ -89,7 +98,7 @@ def _all(conds) -> Column:
 
 def ngrams(sent_rows: DataFrame, n, stop: Sequence[str] = (), keep: Sequence[str] = ("record_id", "sent_pos")) -> DataFrame:
     """One row per window of n consecutive tokens: ``pos`` (first token) and ``term``."""
-    return sent_rows.select(*keep, F.explode(term_windows(F.col("tokens"), n, stop)).alias("_t")).select(
+    return sent_rows.select(*keep, F.explode(term_windows("tokens", n, stop)).alias("_t")).select(
         *keep, F.col("_t.pos").alias("pos"), F.col("_t.term").alias("term")
     )
 

@@ -23,6 +23,7 @@ from textlens.functions.keywords import (
     first_keyword,
     has_emoji,
     mentions,
+    mentions_sql,
     parse_keywords,
     query_words,
     record_matches,
@@ -30,7 +31,8 @@ from textlens.functions.keywords import (
     selecting_keywords,
     sentence_matches,
 )
-from textlens.functions.text import all_in, is_web_noise, sentence_structs, whitespace_tokens
+from textlens.functions.literals import sql_string
+from textlens.functions.text import WEB_NOISE, all_in, is_web_noise, sentence_structs, whitespace_tokens, words_sql
 from textlens.functions.time import TIME_DIVISIONS, bucket, day_range_condition
 from textlens.operators.aggregate import freq_and_users, min_support
 from textlens.operators.records import complete_condition, field_values_condition, quality_ok
@@ -149,7 +151,7 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
         flags = regex_record_flags(vocabulary(), spec.parsed)
         df = df.select(*keep, "text", *[c.alias(n) for n, c in flags.items()])
         df = df.select(*keep, F.filter(sents, lambda s: sentence_matches(s, spec.parsed)).alias("_chosen"))
-        chosen = collapse_repeats(F.col("_chosen")) if spec.collapses else F.col("_chosen")
+        chosen = collapse_repeats("_chosen") if spec.collapses else F.col("_chosen")
     elif spec.mode == "emoji":
         chosen = F.filter(sents, lambda s: has_emoji(s["tokens"]))
     else:
@@ -196,7 +198,7 @@ def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     df = df.select(*keep, F.filter(tagged, lambda s: F.size(s["kws"]) > 0).alias("_chosen"))
     chosen = F.col("_chosen")
     if spec.collapses:
-        out = F.filter(F.transform(chosen, _collapse_per_keyword(chosen)), lambda s: F.size(s["kws"]) > 0)
+        out = F.expr(collapse_per_keyword_sql("_chosen"))
     else:
         out = chosen
     return df.select(*keep, F.explode(out).alias("_s")).select(
@@ -204,6 +206,15 @@ def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
+def collapse_per_keyword_sql(chosen: str) -> str:
+    """SQL: per sentence, keep the keywords whose next selecting sentence does not contain it."""
+    a = f"`{chosen}`"
+    nxt = f"get(filter(slice({a}, _i + 2, greatest(size({a}), 1)), _n -> array_contains(_n.kws, _k)), 0)"
+    kept = f"filter(_s.kws, _k -> {nxt} IS NULL OR NOT contains({nxt}.sentence, _s.sentence))"
+    per = f"transform({a}, (_s, _i) -> struct(_s.sent_pos AS sent_pos, _s.sentence AS sentence, _s.tokens AS tokens, {kept} AS kws))"
+    return f"filter({per}, _s -> size(_s.kws) > 0)"
+
+
 def _collapse_per_keyword(chosen: Column):
     def per_sentence(s: Column, i: Column) -> Column:
         later = F.slice(chosen, i + 2, F.greatest(F.size(chosen), F.lit(1)))
@@ -221,11 +232,16 @@ def _collapse_per_keyword(chosen: Column):
 
 
 def trend_terms(spec: ReportSpec) -> Column:
-    """Mentions of the row's counting keywords (``kws``), stop and noise filters applied."""
-    keep = _term_filter(spec.stop, spec.web_noise)
-    return F.filter(
-        mentions(F.col("tokens"), spec.parsed), lambda m: F.array_contains(F.col("kws"), m["kw"]) & keep(m)
-    )
+    """Mentions of the row's counting keywords (``kws``), stop and noise filters applied.
+
+    Built as one SQL expression over the ``tokens`` and ``kws`` columns.
+    """
+    conds = ["array_contains(kws, _m.kw)"]
+    if spec.stop:
+        conds.append(f"NOT forall(split(_m.term, ' '), _v -> _v IN ({words_sql(spec.stop)}))")
+    if spec.web_noise:
+        conds.append(f"NOT (regexp_replace(_m.term, ' ', '') RLIKE {sql_string(WEB_NOISE)})")
+    return F.expr(f"filter({mentions_sql('tokens', spec.parsed)}, _m -> {' AND '.join(conds)})")
 
 
 def _term_filter(stop: Sequence[str], web_noise: bool):
@@ -274,7 +290,7 @@ def co_occurrence(records: DataFrame, spec: ReportSpec, vectors: DataFrame | Non
     """term, dims..., freq, users: every n-gram (or whole sentence) of the selected sentences."""
     rows = selected_sentences(prepared_records(records, spec), spec)
     rows, weight = _disambiguated(rows, spec, vectors)
-    terms = term_windows(F.col("tokens"), spec.ngrams, spec.stop, spec.web_noise)
+    terms = term_windows("tokens", spec.ngrams, spec.stop, spec.web_noise)
     return _count_terms(rows, terms, spec, weight)
 
 
