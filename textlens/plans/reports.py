@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from textlens.functions.keywords import (
     first_keyword,
     has_emoji,
-    mentions,
     mentions_sql,
     parse_keywords,
     query_words,
@@ -32,7 +31,7 @@ from textlens.functions.keywords import (
     sentence_matches,
 )
 from textlens.functions.literals import sql_string
-from textlens.functions.text import WEB_NOISE, all_in, is_web_noise, sentence_structs, whitespace_tokens, words_sql
+from textlens.functions.text import WEB_NOISE, sentence_structs, whitespace_tokens, words_sql
 from textlens.functions.time import TIME_DIVISIONS, bucket, day_range_condition
 from textlens.operators.aggregate import freq_and_users, min_support
 from textlens.operators.records import complete_condition, field_values_condition, quality_ok
@@ -215,22 +214,6 @@ def collapse_per_keyword_sql(chosen: str) -> str:
     return f"filter({per}, _s -> size(_s.kws) > 0)"
 
 
-def _collapse_per_keyword(chosen: Column):
-    def per_sentence(s: Column, i: Column) -> Column:
-        later = F.slice(chosen, i + 2, F.greatest(F.size(chosen), F.lit(1)))
-
-        def still_counts(k: Column) -> Column:
-            nxt = F.get(F.filter(later, lambda t: F.array_contains(t["kws"], k)), 0)
-            return nxt.isNull() | ~nxt["sentence"].contains(s["sentence"])
-
-        return F.struct(
-            s["sent_pos"].alias("sent_pos"), s["sentence"].alias("sentence"), s["tokens"].alias("tokens"),
-            F.filter(s["kws"], still_counts).alias("kws"),
-        )
-
-    return per_sentence
-
-
 def trend_terms(spec: ReportSpec) -> Column:
     """Mentions of the row's counting keywords (``kws``), stop and noise filters applied.
 
@@ -244,18 +227,6 @@ def trend_terms(spec: ReportSpec) -> Column:
     return F.expr(f"filter({mentions_sql('tokens', spec.parsed)}, _m -> {' AND '.join(conds)})")
 
 
-def _term_filter(stop: Sequence[str], web_noise: bool):
-    def keep(m: Column) -> Column:
-        cond = F.lit(True)
-        if stop:
-            cond = cond & ~all_in(F.split(m["term"], " "), stop)
-        if web_noise:
-            cond = cond & ~is_web_noise(m["term"])
-        return cond
-
-    return keep
-
-
 def _count_terms(rows: DataFrame, terms: Column, spec: ReportSpec, weight: str | None) -> DataFrame:
     dims = spec.dim_names()
     carried = ["user_id", *dims] + ([weight] if weight else [])
