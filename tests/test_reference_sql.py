@@ -62,6 +62,7 @@ CASES = {
     "attribute_keyword": sql.ATTRIBUTED_SENTENCES_SQL,
     "match_emoji": sql.EMOJI_SENTENCES_SQL,
     "collapse_repeats": sql.COLLAPSED_SENTENCES_SQL,
+    "archive_live_trends": sql.ARCHIVE_LIVE_WEEKLY_TRENDS_SQL,
 }
 
 

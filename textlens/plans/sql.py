@@ -497,3 +497,16 @@ COLLAPSED_SENTENCES_SQL = f"""WITH {RECORDS}, {_COLLAPSE_RECS},
 SELECT record_id, sent_pos, sentence FROM (
   SELECT *, lead(sentence) OVER (PARTITION BY rid ORDER BY sent_pos) AS next_sentence FROM selected
 ) WHERE next_sentence IS NULL OR NOT contains(next_sentence, sentence)"""
+
+_FLAG_COLUMNS = (
+    "has_personalization, implausible_use_count, possible_retry, possible_entire_model, "
+    "possible_personalization, possible_corruption"
+)
+_ARCHIVE_AND_LIVE = f"""(
+  SELECT record_id, user_id, ts, text, {_FLAG_COLUMNS} FROM recs
+  WHERE received_day >= '2016-02-01' AND received_day <= '2016-03-31'
+  UNION ALL
+  SELECT lower(hex(fragment_id)), {_uuid('user_id')}, ended_at, text, {_FLAG_COLUMNS} FROM legacy_fragments
+  WHERE ended_at >= TIMESTAMPTZ '2015-12-01 00:00:00+00' AND ended_at < TIMESTAMPTZ '2016-02-01 00:00:00+00'
+) AS both_sides"""
+ARCHIVE_LIVE_WEEKLY_TRENDS_SQL = _report_sql("trends", jobs.KEYWORDS, ("week", "week"), source=_ARCHIVE_AND_LIVE)
