@@ -63,6 +63,8 @@ CASES = {
     "match_emoji": sql.EMOJI_SENTENCES_SQL,
     "collapse_repeats": sql.COLLAPSED_SENTENCES_SQL,
     "archive_live_trends": sql.ARCHIVE_LIVE_WEEKLY_TRENDS_SQL,
+    "attach_word_vectors": sql.ATTACHED_VECTORS_SQL,
+    "seed_centroids": sql.SEED_CENTROIDS_SQL,
 }
 
 

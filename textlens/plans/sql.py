@@ -8,7 +8,7 @@ cut by inserting a line break after end marks; lambdas use DuckDB's ``lambda x:
 
 from __future__ import annotations
 
-from textlens.functions.wordlists import BUILTIN_STOPWORDS, EMOJI_SYMBOLS
+from textlens.functions.wordlists import BUILTIN_STOPWORDS, DEFAULT_CONCEPTS, EMOJI_SYMBOLS
 from textlens.plans import jobs
 
 
@@ -510,3 +510,23 @@ _ARCHIVE_AND_LIVE = f"""(
   WHERE ended_at >= TIMESTAMPTZ '2015-12-01 00:00:00+00' AND ended_at < TIMESTAMPTZ '2016-02-01 00:00:00+00'
 ) AS both_sides"""
 ARCHIVE_LIVE_WEEKLY_TRENDS_SQL = _report_sql("trends", jobs.KEYWORDS, ("week", "week"), source=_ARCHIVE_AND_LIVE)
+
+_VECTORS = "vecs AS (" + WORD_VECTORS_SQL + ")"
+
+ATTACHED_VECTORS_SQL = f"""WITH {RECORDS}, {SENTENCES}, {_VECTORS}
+SELECT record_id, sent_pos, CAST(j AS INTEGER) AS pos, tokens[j + 1] AS word, vecs.vec
+FROM (SELECT record_id, sent_pos, tokens, unnest(range(len(tokens))) AS j FROM sents2) t
+JOIN vecs ON vecs.word = t.tokens[t.j + 1]"""
+
+_SEEDS = ", ".join(
+    f"('{concept}', '{w}')" for concept, words in DEFAULT_CONCEPTS.items() for w in words
+)
+SEED_CENTROIDS_SQL = f"""WITH {_VECTORS}, seeds(concept, word) AS (VALUES {_SEEDS}),
+comps AS (
+  SELECT concept, i, avg(vec[i]) AS v
+  FROM (SELECT concept, vec, unnest(range(1, len(vec) + 1)) AS i FROM seeds JOIN vecs USING (word))
+  GROUP BY concept, i
+)
+SELECT c.concept, coalesce(m.vec, list_transform(range(300), lambda x: 0.0::DOUBLE)) AS vec
+FROM (SELECT DISTINCT concept FROM seeds) c
+LEFT JOIN (SELECT concept, list(v ORDER BY i) AS vec FROM comps GROUP BY concept) m USING (concept)"""
