@@ -43,7 +43,7 @@ def normal(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     if hasattr(value, "asDict"):

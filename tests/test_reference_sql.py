@@ -65,6 +65,7 @@ CASES = {
     "archive_live_trends": sql.ARCHIVE_LIVE_WEEKLY_TRENDS_SQL,
     "attach_word_vectors": sql.ATTACHED_VECTORS_SQL,
     "seed_centroids": sql.SEED_CENTROIDS_SQL,
+    "embed_sentences": sql.EMBEDDED_SENTENCES_SQL,
 }
 
 

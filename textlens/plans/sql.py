@@ -8,7 +8,7 @@ cut by inserting a line break after end marks; lambdas use DuckDB's ``lambda x:
 
 from __future__ import annotations
 
-from textlens.functions.wordlists import BUILTIN_STOPWORDS, DEFAULT_CONCEPTS, EMOJI_SYMBOLS
+from textlens.functions.wordlists import BUILTIN_STOPWORDS, DEFAULT_CONCEPTS, EMOJI_SYMBOLS, EMOTICON_WORDS
 from textlens.plans import jobs
 
 
@@ -530,3 +530,25 @@ comps AS (
 SELECT c.concept, coalesce(m.vec, list_transform(range(300), lambda x: 0.0::DOUBLE)) AS vec
 FROM (SELECT DISTINCT concept FROM seeds) c
 LEFT JOIN (SELECT concept, list(v ORDER BY i) AS vec FROM comps GROUP BY concept) m USING (concept)"""
+
+_EMOTICONS = _quote(EMOTICON_WORDS)
+EMBEDDED_SENTENCES_SQL = f"""WITH {RECORDS}, ridrecs AS (SELECT row_number() OVER () AS rid, * FROM recs),
+{_sentences("ridrecs", ("rid", "record_id", "user_id"))}, {EXTRA_STOP}, {_VECTORS},
+toks AS (SELECT rid, sent_pos, unnest(tokens) AS tok FROM sents2),
+counted AS (
+  SELECT rid, sent_pos, tok FROM toks
+  WHERE (regexp_matches(tok, '^[\\p{{L}}\\p{{Nd}}_-]+$') OR tok IN ({_EMOTICONS}))
+    AND tok NOT IN (SELECT word FROM extra_stop)
+),
+looked AS (
+  SELECT rid, sent_pos, CASE WHEN starts_with(tok, '-') THEN -1.0 ELSE 1.0 END AS sign, vecs.vec
+  FROM counted JOIN vecs ON vecs.word = regexp_replace(tok, '^-', '')
+),
+comps AS (
+  SELECT rid, sent_pos, i, sum(sign * vec[i]) AS s, count(*) AS n
+  FROM (SELECT *, unnest(range(1, len(vec) + 1)) AS i FROM looked) GROUP BY rid, sent_pos, i
+),
+means AS (SELECT rid, sent_pos, max(n) AS n_words, list(s / n ORDER BY i) AS vec FROM comps GROUP BY rid, sent_pos)
+SELECT s.record_id, s.sent_pos, CAST(coalesce(m.n_words, 0) AS INTEGER) AS n_words,
+       coalesce(m.vec, list_transform(range(300), lambda x: 0.0::DOUBLE)) AS vec
+FROM sents2 s LEFT JOIN means m USING (rid, sent_pos)"""
