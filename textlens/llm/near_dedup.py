@@ -51,10 +51,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def regions(distinct: DataFrame) -> DataFrame:
-    """region, node and signature for all regions of two or more texts."""
+    """tree, region, node and signature for all regions of two or more texts."""
     width = DEPTH * HASH_BYTES
     prefix = lambda t: F.xxhash64(F.lit(t), F.substring("signature", t * width + 1, width))
-    members = distinct.select("node", F.explode(F.array(*map(prefix, range(TREES)))).alias("region"))
+    members = distinct.select("node", F.posexplode(F.array(*map(prefix, range(TREES)))).alias("tree", "region"))
     shared = members.groupBy("region").count().where("count > 1").select("region")
     return members.join(shared, "region").join(distinct.select("node", "signature"), "node")
 
@@ -62,11 +62,12 @@ def regions(distinct: DataFrame) -> DataFrame:
 def possible_pairs(found: DataFrame, least: float, partners: int | None) -> DataFrame:
     """Pairs (a, b) of nodes with different labels whose signatures agree in at least that share.
 
-    ``partners`` is how many a node has at most in each region; None takes all pairs.
+    ``partners`` is how many a node has at most in each region. None takes all pairs, each in the first tree
+    where its ends share a region.
     """
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
-    def pairs(nodes: list[bytes], hashes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    def pairs(tree: int, nodes: list[bytes], hashes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
         alike = np.stack([(hashes == h).mean(1) for h in hashes])
         alike[(labels[:, None] == labels[None]) | (alike < least)] = 0
         if partners is not None and len(nodes) > partners:
@@ -74,7 +75,10 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
             chosen = np.zeros(alike.shape, bool)
             np.put_along_axis(chosen, best, True, axis=1)
             alike[~(chosen | chosen.T)] = 0
+        starts = hashes[:, : tree * DEPTH].reshape(len(nodes), tree, DEPTH)
         for i, j in zip(*np.nonzero(np.triu(alike)), strict=True):
+            if partners is None and (starts[i] == starts[j]).all(1).any():
+                continue
             yield min(nodes[i], nodes[j]), max(nodes[i], nodes[j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +87,7 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
 
         def compare() -> None:
             if len(held) > 1:
-                out.update(pairs([r[1] for r in held], np.frombuffer(b"".join(r[2] for r in held), "<u4").reshape(len(held), HASHES), np.array([r[3] for r in held], object)))
+                out.update(pairs(held[0][4], [r[1] for r in held], np.frombuffer(b"".join(r[2] for r in held), "<u4").reshape(len(held), HASHES), np.array([r[3] for r in held], object)))
 
         for b in batches:
             for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
@@ -100,7 +104,7 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
         compare()
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], schema=schema)
 
-    ordered = found.select("region", "node", "signature", "label").repartitionByRange("region", "signature").sortWithinPartitions("region", "signature")
+    ordered = found.select("region", "node", "signature", "label", "tree").repartitionByRange("region", "signature").sortWithinPartitions("region", "signature")
     return ordered.mapInArrow(run, "a binary, b binary").distinct()
 
 
