@@ -110,6 +110,8 @@ def single_starts(docs: DataFrame, doubtful: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for doc_id, text, wanted in zip(b.column(0).to_pylist(), byte_texts(b.column(1)), b.column(2), strict=True):
+                if not wanted.is_valid:
+                    continue
                 flat = wanted.values
                 start, n = (flat.field(k).to_numpy() for k in (0, 1))
                 marked = np.zeros(len(text) + 1, np.int8)
@@ -121,13 +123,14 @@ def single_starts(docs: DataFrame, doubtful: DataFrame) -> DataFrame:
                     grams = Hashes(part).of(own, own + LENGTH).view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(own), doc_id)), pa.array(own + at)], schema=schema)
 
-    return docs.join(spans, "doc_id").mapInArrow(run, "gram long, doc_id long, start long")
+    # The same left join as the last one: Spark then deals out the texts only once for both.
+    return docs.join(spans, "doc_id", "left").mapInArrow(run, "gram long, doc_id long, start long")
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """doc_id, start and n for ranges of starts whose strings also start earlier."""
     order = ["doc_id", "start"]
-    found = all_runs(docs).withColumns({
+    found = all_runs(docs.where("doc_id is not null")).withColumns({
         "seen": F.rank().over(Window.partitionBy("anchor", "name").orderBy(*order)) > 1,
         "mixed": F.min("name").over(Window.partitionBy("anchor")) != F.max("name").over(Window.partitionBy("anchor")),
     })
@@ -154,7 +157,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     may split a character, so ``kept`` is binary. Columns other than doc_id and text are ignored.
     """
     given = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_starts(given.where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    ranges = repeated_starts(given).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
 
