@@ -69,8 +69,8 @@ CASES = {
 }
 
 
-# Support limits 5 and 5 on weekly city groups leave no row at the smallest scale.
-MAY_BE_EMPTY = {"weekly_city_trends"}
+# These reports' support limits leave no row at the smallest scale.
+MAY_BE_EMPTY = {"weekly_city_trends", "trends_report", "co_occurrence_report"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -81,3 +81,28 @@ def test_job_equals_reference_sql(spark, sf001, name):
     assert got == want
     if name not in MAY_BE_EMPTY:
         assert got, "the reference query should return rows"
+
+
+@pytest.mark.parametrize("kind", ["trends", "co_occurrence"])
+def test_written_report_with_low_limits(spark, sf001, tmp_path, kind):
+    job = getattr(jobs, f"{kind}_report")
+    want = rows_of(duck_rows(sf001, sql._report_sql(kind, jobs.KEYWORDS, freq_limit=5, users_limit=5)))
+    for n in (1, 2):  # a second run writes beside the first
+        assert rows_of(job(spark, sf001, least=5, out_root=str(tmp_path)).collect()) == want and want
+        (folder,) = (tmp_path / kind).glob(f"*_{n}")
+        lines = [x.split("\t") for part in sorted(folder.glob("part-*")) for x in part.read_text().splitlines()]
+        ranks = [(int(x[-1]), int(x[-2])) for x in lines]
+        assert len(lines) == len(want) and ranks == sorted(ranks, reverse=True)
+
+
+def test_labels_keep_repeated_drafts(spark, sf001):
+    """Every selected sentence has a label, also one that the next sentence contains."""
+    spec = jobs.ReportSpec(keywords=jobs.KEYWORDS, time_division=None, collapse=False)
+    chosen = jobs.reports.selected_sentences(jobs.reports.prepared_records(jobs.fragments(spark, sf001), spec), spec)
+    assert jobs.label_sentiment(spark, sf001).count() == chosen.count()
+
+
+def test_building_a_report_reads_no_text_it_does_not_need(spark, sf001):
+    plan = jobs.stats_two_enrichments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.splitlines() if "fragments.parquet" in x]
+    assert scans and not any("text:string" in x for x in scans)

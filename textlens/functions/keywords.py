@@ -301,9 +301,11 @@ def first_keyword(sentence: Column, keywords: tuple[Keyword, ...]) -> Column:
     return F.coalesce(F.get(found, 0), F.lit(NOT_FOUND))
 
 
-def is_emoji(token: Column) -> Column:
-    return token.rlike(EMOJI_START) | in_words(token, EMOJI_SYMBOLS)
+def is_emoji(token: Column, symbols=EMOJI_SYMBOLS) -> Column:
+    """Whether a token starts with an emoji or is one of the further symbols."""
+    starts = token.rlike(EMOJI_START)
+    return starts | in_words(token, symbols) if symbols else starts
 
 
-def has_emoji(tokens: Column) -> Column:
-    return F.coalesce(F.exists(tokens, is_emoji), F.lit(False))
+def has_emoji(tokens: Column, symbols=EMOJI_SYMBOLS) -> Column:
+    return F.coalesce(F.exists(tokens, lambda t: is_emoji(t, symbols)), F.lit(False))

@@ -17,7 +17,7 @@ from textlens.functions.time import bucket
 from textlens.operators import aggregate, enrich, keywords, records, text, vectors
 from textlens.plans import reports
 from textlens.plans.reports import ReportSpec
-from textlens.session import scratch_folder, spread
+from textlens.session import scratch_folder
 from textlens.sources import corpus, side, sinks, wordlists
 
 # Keyword list used by the keyword jobs: a word, a phrase, a bag and a pattern.
@@ -60,7 +60,7 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.sentences(spread(fragments(spark, data_dir)), keep=("record_id", "user_id"))
+    return text.sentences(fragments(spark, data_dir), keep=("record_id", "user_id"))
 
 
 # ---------------------------------------------------------------- scans and record filters
@@ -319,7 +319,7 @@ def concept_distance(spark, data_dir):
 
 
 def _keyword_sentences(spark, data_dir, kws) -> DataFrame:
-    spec = ReportSpec(keywords=kws, time_division=None)
+    spec = ReportSpec(keywords=kws, time_division=None, collapse=False)
     prepared = reports.prepared_records(fragments(spark, data_dir), spec)
     return reports.selected_sentences(prepared, spec)
 
@@ -355,16 +355,25 @@ def trends_spec(**kw) -> ReportSpec:
     return ReportSpec(analysis="trends", keywords=KEYWORDS, **kw)
 
 
-def trends_report(spark, data_dir):
-    spec = trends_spec(stop=report_stopwords(spark, data_dir), freq_limit=5, users_limit=5)
-    return reports.trends(fragments(spark, data_dir), spec)
+def delivered(report: DataFrame, spec: ReportSpec, name: str, out_root: str | None = None) -> DataFrame:
+    """Write a report as a versioned TSV, most users first where it counts them, and read its rows back."""
+    keys = reports.report_keys(spec)
+    order = aggregate.ranking_order(keys) if "users" in report.columns else keys
+    root = out_root or scratch_folder(report.sparkSession, "reports")
+    path = sinks.write_versioned_tsv(report, root, spec.analysis, name, order_by=order)
+    return report.sparkSession.read.schema(report.schema).csv(path, sep="\t", quote="", escape="\0")
+
 
+def trends_report(spark, data_dir, least: int = 25, out_root: str | None = None):
+    spec = trends_spec(stop=report_stopwords(spark, data_dir), freq_limit=least, users_limit=least)
+    return delivered(reports.trends(fragments(spark, data_dir), spec), spec, "weekly_keywords", out_root)
 
-def co_occurrence_report(spark, data_dir):
+
+def co_occurrence_report(spark, data_dir, least: int = 25, out_root: str | None = None):
     spec = ReportSpec(
-        analysis="co_occurrence", keywords=KEYWORDS, stop=report_stopwords(spark, data_dir), freq_limit=5, users_limit=5
+        analysis="co_occurrence", keywords=KEYWORDS, stop=report_stopwords(spark, data_dir), freq_limit=least, users_limit=least
     )
-    return reports.co_occurrence(fragments(spark, data_dir), spec)
+    return delivered(reports.co_occurrence(fragments(spark, data_dir), spec), spec, "weekly_words", out_root)
 
 
 def stats_spec(**kw) -> ReportSpec:
@@ -377,7 +386,8 @@ def stats_spec(**kw) -> ReportSpec:
 
 
 def stats_report(spark, data_dir):
-    return reports.stats(fragments(spark, data_dir), stats_spec())
+    spec = stats_spec()
+    return delivered(reports.stats(fragments(spark, data_dir), spec), spec, "monthly_cities")
 
 
 def list_spec(analysis: str) -> ReportSpec:
@@ -388,18 +398,20 @@ def list_spec(analysis: str) -> ReportSpec:
 
 
 def users_list_report(spark, data_dir):
-    return reports.users_list(fragments(spark, data_dir), list_spec("users_list"))
+    spec = list_spec("users_list")
+    return delivered(reports.users_list(fragments(spark, data_dir), spec), spec, "users_by_brand")
 
 
 def installids_list_report(spark, data_dir):
-    return reports.installids_list(fragments(spark, data_dir), list_spec("installids_list"))
+    spec = list_spec("installids_list")
+    return delivered(reports.installids_list(fragments(spark, data_dir), spec), spec, "installs_by_brand")
 
 
 def sentiment_report(spark, data_dir):
     spec = ReportSpec(
         analysis="sentiment", keywords=KEYWORDS, freq_limit=None, users_limit=None, stop=extra_stopwords(spark, data_dir)
     )
-    return reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir))
+    return delivered(reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir)), spec, "weekly_sentiment")
 
 
 def sentiment_by_country(spark, data_dir):
@@ -408,7 +420,7 @@ def sentiment_by_country(spark, data_dir):
         time_division=None, dims=[("country", F.upper(F.col("geo.country"))), ("month", bucket("ts", "months"))],
         stop=extra_stopwords(spark, data_dir),
     )
-    return reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir))
+    return delivered(reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir)), spec, "weekly_sentiment")
 
 
 def disambiguated_trends(spark, data_dir):

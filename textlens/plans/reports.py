@@ -36,7 +36,6 @@ from textlens.functions.time import TIME_DIVISIONS, bucket, day_range_condition
 from textlens.operators.aggregate import freq_and_users, min_support
 from textlens.operators.records import complete_condition, field_values_condition, quality_ok
 from textlens.operators.text import check_inline, collapse_repeats, term_windows
-from textlens.session import spread
 
 ANALYSES = ("trends", "co_occurrence", "sentiment", "stats", "users_list", "installids_list")
 MODES = ("keywords", "emoji", "all")
@@ -113,8 +112,6 @@ def prepared_records(records: DataFrame, spec: ReportSpec) -> DataFrame:
     dims = spec.dim_columns()
     base = [c for c in BASE_COLUMNS if c in df.columns]
     df = df.select(*base, *[c.alias(n) for n, c in dims])
-    if spec.extra.get("spread", True):
-        df = spread(df)
     if dims:
         df = df.where(complete_condition(df, [n for n, _ in dims]))
     return df
@@ -131,7 +128,7 @@ def matching_records(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     vocab = vocabulary()
     cond = record_matches(vocab, spec.parsed)
     if spec.mode == "emoji":
-        cond = has_emoji(vocab) | cond
+        cond = has_emoji(vocab, symbols=()) | cond
     return prepared.where(cond)
 
 
@@ -152,7 +149,7 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
         df = df.select(*keep, F.filter(sents, lambda s: sentence_matches(s, spec.parsed)).alias("_chosen"))
         chosen = collapse_repeats("_chosen") if spec.collapses else F.col("_chosen")
     elif spec.mode == "emoji":
-        chosen = F.filter(sents, lambda s: has_emoji(s["tokens"]))
+        chosen = F.filter(sents, lambda s: has_emoji(s["tokens"], symbols=()))
     else:
         chosen = sents
     return df.select(*keep, F.explode(chosen).alias("_s")).select(
@@ -193,7 +190,7 @@ def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
         lambda s: F.struct(s["sent_pos"].alias("sent_pos"), s["sentence"].alias("sentence"), s["tokens"].alias("tokens"), kws(s).alias("kws")),
     )
     if spec.mode == "emoji":
-        tagged = F.filter(tagged, lambda s: has_emoji(s["tokens"]))
+        tagged = F.filter(tagged, lambda s: has_emoji(s["tokens"], symbols=()))
     df = df.select(*keep, F.filter(tagged, lambda s: F.size(s["kws"]) > 0).alias("_chosen"))
     chosen = F.col("_chosen")
     if spec.collapses:
@@ -268,7 +265,7 @@ def co_occurrence(records: DataFrame, spec: ReportSpec, vectors: DataFrame | Non
 def stats(records: DataFrame, spec: ReportSpec) -> DataFrame:
     """dims..., freq, users: matching records (not words) per segment."""
     rows = matching_records(prepared_records(records, spec), spec)
-    counted = freq_and_users(rows, spec.dim_names())
+    counted = freq_and_users(rows, spec.dim_names()).where("freq > 0")
     return min_support(counted, spec.freq_limit, spec.users_limit)
 
 

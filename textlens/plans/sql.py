@@ -352,10 +352,8 @@ def _keyword_records(keywords, where: str, dims, source: str) -> tuple[str, tupl
 
 _NOISE = "NOT regexp_matches(replace(term, ' ', ''), 'http|20&|://|%|/|=|\\^uri|\\.')"
 _ALL_STOP = "NOT list_has_all((SELECT list(word) FROM stop), string_split(term, ' '))"
-_EMOJI = (
-    r"(regexp_matches(t, '^[\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{2600}-\x{26FF}]') "
-    + f"OR t IN ({_quote(EMOJI_SYMBOLS)}))"
-)
+_EMOJI_FIRST = r"regexp_matches(t, '^[\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{2600}-\x{26FF}]')"
+_EMOJI = f"({_EMOJI_FIRST} OR t IN ({_quote(EMOJI_SYMBOLS)}))"
 
 
 def _report_sql(
@@ -381,7 +379,7 @@ def _report_sql(
     if mode == "keywords":
         where.append(record_kw)
     elif mode == "emoji":
-        where.append(f"(len(list_filter({KW_VOCAB}, lambda t: {_EMOJI})) > 0 OR {record_kw})")
+        where.append(f"(len(list_filter({KW_VOCAB}, lambda t: {_EMOJI_FIRST})) > 0 OR {record_kw})")
     krecs, flags = _keyword_records(keywords, " AND ".join(where), all_dims, source)
     names = [name for name, _ in all_dims]
     sents = _sentences("krecs", ("rid", "record_id", "user_id", "ts", *flags, *names))
@@ -394,7 +392,7 @@ def _report_sql(
         selections = "SELECT *, 0 AS k FROM sents2 WHERE " + " OR ".join(c for c, _ in conds)
         part = "rid"
     elif mode == "emoji":
-        selections = f"SELECT *, 0 AS k FROM sents2 WHERE len(list_filter(tokens, lambda t: {_EMOJI})) > 0"
+        selections = f"SELECT *, 0 AS k FROM sents2 WHERE len(list_filter(tokens, lambda t: {_EMOJI_FIRST})) > 0"
         part = None
     else:
         selections = "SELECT *, 0 AS k FROM sents2"
@@ -438,8 +436,8 @@ HAVING count(*) >= {freq_limit} AND count(DISTINCT user_id) >= {users_limit}"""
 
 _SUBDIVISION = "CASE WHEN len(geo.subdivisions) > 0 THEN geo.subdivisions[1].name END"
 
-WEEKLY_KEYWORD_TRENDS_SQL = _report_sql("trends", jobs.KEYWORDS, freq_limit=5, users_limit=5)
-WEEKLY_CO_OCCURRENCE_SQL = _report_sql("co_occurrence", jobs.KEYWORDS, freq_limit=5, users_limit=5)
+WEEKLY_KEYWORD_TRENDS_SQL = _report_sql("trends", jobs.KEYWORDS, freq_limit=25, users_limit=25)
+WEEKLY_CO_OCCURRENCE_SQL = _report_sql("co_occurrence", jobs.KEYWORDS, freq_limit=25, users_limit=25)
 WEEKLY_CITY_TRENDS_SQL = _report_sql(
     "trends", jobs.KEYWORDS, ("week", "week"), [("city", "geo.city.name"), ("subdivision", _SUBDIVISION)], 5, 5
 )

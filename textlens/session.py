@@ -57,22 +57,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder (not created yet)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df):
-    """Spread the rows over the cluster when the input has fewer splits than cores.
-
-    Text work is per record and CPU-heavy; a source stored as one large Parquet row group would
-    otherwise run in a single task. Catalyst pushes filters through a plain repartition back into
-    that task, so the spread rows are checkpointed (a reliable checkpoint under the session's
-    checkpoint folder), which is a barrier. The split count is known at planning time: on a large
-    input (thousands of splits) this is a no-op, with no shuffle and no write.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(cores).checkpoint(eager=True)

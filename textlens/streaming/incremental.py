@@ -35,7 +35,6 @@ class DailyTrendsTable:
         spec.time_division = "days"
         spec.bucket_name = "day"
         spec.freq_limit = spec.users_limit = None
-        spec.extra["spread"] = False  # one upload day is small; no need to spread it
         self.spec = spec
 
     def _partials(self, batch: DataFrame) -> DataFrame:
