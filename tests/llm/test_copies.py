@@ -57,6 +57,28 @@ def test_near_copies(spark):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_copies_in_regions_larger_than_a_block(spark, monkeypatch):
+    """A family of many near copies, and texts linked with few of them, all compared in blocks of four."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    base = words(21, 120).split()
+    rows = [(k, " ".join(base[: 118 - k % 30] + words(30 + k, k % 30 // 3).split())) for k in range(90)]
+    rows += [(200 + k, " ".join(base[20 + k :] + words(300 + k, 4).split())) for k in range(20)]
+    assert comparable(near_dedup.near_duplicates(table(spark, rows), 85).collect()) == comparable(near_groups(rows, 85))
+
+
+def test_any_two_texts_of_different_groups_meet(spark):
+    labels = [b"a"] * 1300 + [b"b"] * 700 + [b"%d" % k for k in range(900)]
+    members = spark.createDataFrame([(0, 7, b"n%d" % k, label) for k, label in enumerate(labels)] + [(0, 8, b"x", b"a"), (0, 8, b"y", b"a")], "tree int, region long, node binary, label binary")
+    parts = {}
+    for row in near_dedup.meetings(members).collect():
+        parts.setdefault(row["region"], []).append(int(row["node"][1:]))
+    met = np.zeros((len(labels), len(labels)), bool)
+    for nodes in parts.values():
+        met[np.ix_(nodes, nodes)] = True
+    groups = np.array(labels)
+    assert (met | (groups[:, None] == groups[None])).all() and max(map(len, parts.values())) < 1400
+
+
 def test_one_near_copy_stays_with_all_columns(spark):
     docs = table(spark)
     left = near_dedup.without_near_copies(docs)

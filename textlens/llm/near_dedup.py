@@ -5,9 +5,9 @@ signatures, starting at its own hash functions. Signatures that share a tree's f
 region; inside it, deeper agreement brings similar ones next to each other, and their whole signatures tell
 which pairs can be similar enough. These are confirmed on the full sets.
 
-A first pass links each text with its most similar partners in every tree. The second one takes all possible
-pairs in a region whose ends the first left in different groups, so a dense region isn't expanded into all
-of its pairs, and no link between groups is lost.
+A first pass links each text with its most similar partners in every tree. The second one compares all texts
+of a region that the first left in different groups, in blocks of bounded size, so a dense region isn't
+expanded into all of its pairs, and no link between groups is lost, however large the region is.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ TREES, DEPTH, HASHES = 24, 4, 128
 HASH_BYTES = 4
 #: Partners that a text has in each tree in the first pass.
 PARTNERS = 2
-#: Rows of a region that are compared at once; in a larger region every row meets half as many neighbours.
+#: Rows of a region that the first pass compares at once; in a larger region every row meets half as many neighbours.
 BLOCK = 1024
 #: A pair is confirmed on its full sets unless its signatures put it so many standard errors below the threshold.
 MARGIN = 3.5
@@ -59,11 +59,39 @@ def regions(distinct: DataFrame) -> DataFrame:
     return members.join(shared, "region").join(distinct.select("node", "signature"), "node")
 
 
+def meetings(members: DataFrame) -> DataFrame:
+    """tree, region, node and label of texts to compare, where ``region`` is now a part of bounded size.
+
+    A region's texts are dealt into blocks of about half of BLOCK, and two blocks at a time make a part, so any
+    two texts with different labels meet. A label with more texts than a block has blocks of its own; these
+    don't meet each other, and a region with one label alone is left out.
+    """
+    size = BLOCK // 2
+    counts = written(members.groupBy("region", "label").agg(F.count(F.lit(1)).alias("n")), "counts")
+    mixed = counts.groupBy("region").agg(F.count(F.lit(1)).alias("labels"), F.sum(F.when(F.col("n") <= size, F.col("n"))).alias("rest"))
+    large = F.col("n") > size
+    dealt = written(
+        counts.join(mixed.where("labels > 1"), "region").select(
+            "region", "label", F.when(large, F.col("label")).otherwise(F.lit(b"")).alias("own"),
+            F.ceil(F.when(large, F.col("n")).otherwise(F.col("rest")) / size).alias("blocks"),
+        ),
+        "dealt",
+    )
+    blocks = dealt.select("region", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).distinct()
+    one, other = blocks.toDF("region", "own", "block"), blocks.toDF("region", "own_2", "block_2")
+    apart = (F.col("own") < F.col("own_2")) | ((F.col("own") == b"") & (F.col("own_2") == b"") & (F.col("block") <= F.col("block_2")))
+    ends = F.array(F.struct("own", "block"), F.struct(F.col("own_2").alias("own"), F.col("block_2").alias("block")))
+    part = F.xxhash64("region", "own", "block", "own_2", "block_2").alias("part")
+    parts = one.join(other, "region").where(apart).select("region", part, F.explode(F.array_distinct(ends)).alias("end")).select("region", "part", "end.*")
+    placed = members.join(dealt, ["region", "label"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return placed.join(parts, ["region", "own", "block"]).select("tree", F.col("part").alias("region"), "node", "label")
+
+
 def possible_pairs(found: DataFrame, least: float, partners: int | None) -> DataFrame:
     """Pairs (a, b) of nodes with different labels whose signatures agree in at least that share.
 
-    ``partners`` is how many a node has at most in each region. None takes all pairs, each in the first tree
-    where its ends share a region.
+    ``partners`` is how many a node has at most in each region, among its neighbours there. None takes all
+    pairs, each in the first tree where its ends share a region; regions must be of bounded size then.
     """
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
@@ -94,7 +122,7 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
                 if held and held[0][0] != row[0]:
                     compare()
                     held = []
-                elif len(held) == BLOCK:
+                elif partners is not None and len(held) == BLOCK:
                     compare()
                     held = held[BLOCK // 2 :]
                 held.append(row)
@@ -147,7 +175,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     least = percent / 100 - MARGIN * float(np.sqrt(percent / 100 * (1 - percent / 100) / HASHES))
     first = written(confirmed(possible_pairs(found.withColumn("label", F.col("node")), least, PARTNERS), sets, percent), "links")
     groups = components(first)
-    apart = found.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = found.select("tree", "region", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = meetings(written(members, "members")).join(distinct.select("node", "signature"), "node")
     more = written(confirmed(possible_pairs(apart, least, None), sets, percent), "links")
     whole = components(first.union(more))
     labelled = distinct.select("node", "doc_id").join(whole, "node", "left").withColumn("label", F.coalesce("label", "node"))
