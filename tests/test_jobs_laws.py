@@ -24,7 +24,8 @@ JOBS = [
     "disambiguated_trends", "emoji_co_occurrence", "weekly_city_trends", "long_list_trends", "approx_user_reach",
     "country_subdivision_stats", "cohort_installs_users_list", "archive_live_trends", "sampled_stats",
     "language_daily_cooccurrence", "cohort_co_occurrence", "brand_filtered_trends", "geo_radius_stats",
-    "stats_by_gender", "stats_two_enrichments",
+    "stats_by_gender", "stats_two_enrichments", "weekly_city_cooccurrence", "trends_by_segment", "sentiment_by_brand",
+    "rising_terms",
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.keywords import parse_keywords, query_words
@@ -25,6 +25,8 @@ KEYWORDS = ("gorvigorn", "mitoshix_rabertak", "quaberk botresh", "regex:dalx")
 BAG = "quaberk botresh"
 PHRASE = "mitoshix_rabertak"
 PATTERN = "regex:dalx"
+# Everyday words for reports on how people feel.
+FEELINGS = ("love", "hate")
 CONTEXT_WORDS = ("good", "love", "happy")
 BRANDS = ("velmora", "regex:^tar")
 LANGUAGES = ("es_MX", "fr_FR")
@@ -444,6 +446,60 @@ def weekly_city_trends(spark, data_dir):
     return reports.trends(fragments(spark, data_dir), spec)
 
 
+def weekly_city_cooccurrence(spark, data_dir, least: int = 2, out_root: str | None = None):
+    """Words used with a keyword per week, city and first subdivision."""
+    spec = ReportSpec(
+        analysis="co_occurrence", keywords=FEELINGS, bucket_name="week", freq_limit=least, users_limit=least,
+        stop=extra_stopwords(spark, data_dir),
+        dims=[("city", F.col("geo.city.name")), ("subdivision", records.first_subdivision())],
+    )
+    return delivered(reports.co_occurrence(fragments(spark, data_dir), spec), spec, "weekly_city_words", out_root)
+
+
+def trends_by_segment(spark, data_dir, freq_limit: int = 3, users_limit: int = 4, out_root: str | None = None):
+    """Monthly keyword mentions per user segment; users without a segment are left out."""
+    recs = enrich.enrich_by_key(fragments(spark, data_dir), profile_side(spark, data_dir, ["segment"]), ["segment"])
+    spec = ReportSpec(
+        analysis="trends", keywords=FEELINGS, time_division="months", bucket_name="month", freq_limit=freq_limit,
+        users_limit=users_limit, stop=extra_stopwords(spark, data_dir), dims=[("segment", F.col("segment"))],
+    )
+    return delivered(reports.trends(recs, spec), spec, "monthly_segments", out_root)
+
+
+def sentiment_by_brand(spark, data_dir, out_root: str | None = None):
+    """Positive, neutral and negative sentences about keywords, per device brand and month."""
+    brand = F.lower(F.regexp_replace("device_brand", r"^\s+|\s+$", ""))
+    spec = ReportSpec(
+        analysis="sentiment", keywords=("know", "about"), freq_limit=None, users_limit=None, time_division=None,
+        dims=[("brand", brand), ("month", bucket("ts", "months"))], stop=extra_stopwords(spark, data_dir),
+    )
+    return delivered(reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir)), spec, "monthly_brands", out_root)
+
+
+def rising_terms(spark, data_dir, most: int = 20):
+    """The words whose share of a week's active users grew most since the week before.
+
+    Weeks after one without users are left out. Equal rises go to the word with more users.
+    """
+    spec = ReportSpec(
+        analysis="co_occurrence", mode="all", bucket_name="week", row_filter=F.col("user_id").isNotNull(),
+        stop=extra_stopwords(spark, data_dir),
+    )
+    prepared = reports.prepared_records(fragments(spark, data_dir), spec)
+    words = text.term_windows("tokens", 1, spec.stop, spec.web_noise)
+    written = reports.selected_sentences(prepared, spec).select("week", "user_id", F.explode(words).alias("_t"))
+    users = written.groupBy("week", F.col("_t.term").alias("term")).agg(F.count_distinct("user_id").alias("users"))
+    active = prepared.groupBy("week").agg(F.count_distinct("user_id").alias("active"))
+    following = F.date_format(F.date_add(F.to_date("week"), 7), "yyyy-MM-dd").alias("week")
+    before = users.select(following, "term", F.col("users").alias("previous_users"))
+    active = active.join(active.select(following, F.col("active").alias("previous_active")), "week")
+    both = users.join(before, ["week", "term"], "left").join(active, "week").fillna(0, ["previous_users"])
+    rise = F.round(F.col("users") / F.col("active") - F.col("previous_users") / F.col("previous_active"), 6)
+    best = Window.partitionBy("week").orderBy(F.desc("rise"), F.desc("users"), "term")
+    ranked = both.withColumn("rise", rise).where("rise > 0").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= most).select("week", "rank", "term", "users", "previous_users", "rise")
+
+
 def longest_request_keywords(spark, data_dir) -> list[str]:
     """Keywords of the request with the longest list (ties: smallest request_id)."""
     req = table(spark, data_dir, "report_requests")
