@@ -140,6 +140,17 @@ def test_scores(spark, monkeypatch, share):
     assert all(r["score"] <= 0 for r in got)
 
 
+def test_share_of_passages_counts_over_all_automata(spark, monkeypatch):
+    """Two items make up 60 % of one document; in another they overlap, and the second one's rest is short."""
+    one, two, own = words(61, 12, 10_000), words(62, 12, 10_000), words(63, 16, 10_000)
+    items = spark.createDataFrame([("a", one), ("b", two), ("c", " ".join(one.split()[6:]) + " x1 x2 x3 x4")], "item_id string, text string")
+    rows = [(1, f"{one} {own} {two}"), (2, f"{own} {one} x1 x2 x3 x4 {own}")]
+    for most in (1_000_000, 5):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", most)
+        left = decontaminate.decontaminated(table(spark, rows), items).collect()
+        assert [(r["doc_id"], r["text"].split()) for r in left] == [(2, own.split() * 2)]
+
+
 def test_probabilities_add_up():
     follows = neural_lm.train(pa.array([5, 80, 7000]).to_numpy(), pa.array([3, 4, 5]).to_numpy())
     assert abs((10**follows).sum(-1) - 1).max() < 1e-5

@@ -201,16 +201,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     return passes(empty, items, window, step).drop("text")
 
 
-def without_passages(text: bytes, automaton: Automaton, most: float) -> bytes | None:
-    """The text without its benchmark passages; None if they make up more than that share of its words."""
-    folded = text.translate(FOLD)
-    words = folded.split()
-    spans, _ = automaton.match(words)
-    if not spans:
-        return text
-    if sum(e - s for s, e in spans) > most * len(words):
+def without_passages(text: bytes, spans: list[tuple[int, int]], most: float) -> bytes | None:
+    """The text without these ranges of words; None if they make up more than that share of its words."""
+    places = [m.span() for m in WORD.finditer(text.translate(FOLD))]
+    if sum(e - s for s, e in spans) > most * len(places):
         return None
-    places = [m.span() for m in WORD.finditer(folded)]
     kept, at = [], 0
     for s, e in spans:
         kept.append(text[at : places[s][0]])
@@ -222,22 +217,38 @@ def decontaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, most
     """The documents without benchmark passages; those with more than the share ``most`` of them go.
 
     All columns stay; ``text`` loses the passages, and ``n_chars``, if there, counts what is left. Rows
-    without a passage are unchanged, nulls included.
+    without a passage are unchanged, nulls included. The passages of all items are found before any is cut,
+    so the result doesn't depend on how items are dealt to automata.
     """
     at = docs.columns.index("text")
+    marks = max(docs.columns, key=len) + "_spans"  # longer than any column's name, so it's new
 
-    def step(automaton: Automaton, b: pa.RecordBatch) -> pa.RecordBatch:
-        left = [x if x is None else without_passages(x, automaton, most) for x in b.column(at).cast(pa.large_binary()).to_pylist()]
+    def mark(automaton: Automaton, b: pa.RecordBatch) -> pa.RecordBatch:
+        spans = []
+        for text, before in zip(byte_texts(b.column(at)), b.column(marks).to_pylist(), strict=True):
+            hit, _ = automaton.match((text or b"").translate(FOLD).split())
+            spans.append([{"start": s, "end": e} for s, e in merged(hit + [(x["start"], x["end"]) for x in before])])
+        k = b.schema.get_field_index(marks)
+        return b.set_column(k, b.schema.field(k), pa.array(spans, b.schema.field(k).type))
+
+    def cut(b: pa.RecordBatch) -> pa.RecordBatch:
+        spans = [[(x["start"], x["end"]) for x in found] for found in b.column(marks).to_pylist()]
+        b = b.drop_columns([marks])
+        left = [without_passages(x, s, most) if s else x for x, s in zip(byte_texts(b.column(at)), spans, strict=True)]
         gone = pc.and_(pa.array([x is None for x in left], pa.bool_()), b.column(at).is_valid())
         changed = b.set_column(at, b.schema.field(at), pa.array(left, pa.large_binary()).cast(b.schema.field(at).type))
         if "n_chars" in b.schema.names:
             k = b.schema.get_field_index("n_chars")
-            same = pc.equal(changed.column(at), b.column(at)).fill_null(True)
+            same = pa.array([not s for s in spans], pa.bool_())
             n = pc.if_else(same, b.column(k), pc.utf8_length(changed.column(at)).cast(b.schema.field(k).type))
             changed = changed.set_column(k, b.schema.field(k), n)
         return changed.filter(pc.invert(gone))
 
-    return passes(docs, items, window, step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(cut, batches)
+
+    marked = docs.withColumn(marks, F.expr("cast(array() as array<struct<start: long, end: long>>)"))
+    return passes(marked, items, window, mark).mapInArrow(run, docs.schema)
 
 
 def benchmark(spark: SparkSession, folder: str) -> DataFrame:
