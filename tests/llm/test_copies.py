@@ -116,6 +116,23 @@ def test_repeated_lines(spark):
     assert line_dedup.repeated_lines(table(spark, [])).count() == 0
 
 
+def test_similar_lines_meet_beside_others_of_the_same_hashes(spark):
+    """Copies of a made-up template with one changed word each, forwards and backwards, which have the same SimHashes."""
+    template = words(40, 36, 10_000).split()
+    forwards = [[*template[:k], f"v{k}", *template[k + 1 :]] for k in range(20)]
+    rows = list(enumerate(" ".join(line) for line in [*forwards, *(line[::-1] for line in forwards)]))
+    docs = table(spark, rows)
+    found = line_dedup.hashed(line_dedup.lines(docs)).select("place.doc_id", "hash", line_dedup.blocks(F.col("hash")).alias("blocks")).join(docs.select("doc_id", "text"), "doc_id")
+    a, b = found.toDF("a", "x", "p", "s"), found.toDF("b", "y", "q", "t")
+    near = a.crossJoin(b).where((F.col("a") < F.col("b")) & line_dedup.close(F.col("x"), F.col("y")) & F.arrays_overlap("p", "q")).where(line_dedup.alike(F.col("s"), F.col("t")))
+    group = list(range(len(rows)))
+    for i, j in near.select("a", "b").collect():
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    want = [(k, 0, g, 0) for k, g in enumerate(group) if g != k]
+    assert comparable(line_dedup.repeated_lines(docs).collect()) == comparable(want)
+
+
 def test_line_work_is_all_native(spark):
     plan = line_dedup.hashed(line_dedup.lines(table(spark)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
