@@ -79,6 +79,18 @@ def test_any_two_texts_of_different_groups_meet(spark):
     assert (met | (groups[:, None] == groups[None])).all() and max(map(len, parts.values())) < 1400
 
 
+def test_all_pairs_of_a_region_are_compared_in_many_partitions(spark):
+    rows = [(0, 7, b"n%03d" % k, np.array([k] + [9] * 127, "<u4").tobytes(), b"n%03d" % k) for k in range(60)]
+    found = spark.createDataFrame(rows, "tree int, region long, node binary, signature binary, label binary")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert near_dedup.possible_pairs(found, 0.9, None).count() == 60 * 59 // 2
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_one_near_copy_stays_with_all_columns(spark):
     docs = table(spark)
     left = near_dedup.without_near_copies(docs)

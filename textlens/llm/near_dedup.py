@@ -91,7 +91,8 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
     """Pairs (a, b) of nodes with different labels whose signatures agree in at least that share.
 
     ``partners`` is how many a node has at most in each region, among its neighbours there. None takes all
-    pairs, each in the first tree where its ends share a region; regions must be of bounded size then.
+    pairs, each in the first tree where its ends share a region; regions must be of bounded size then, as
+    each is held by one task.
     """
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
@@ -132,8 +133,9 @@ def possible_pairs(found: DataFrame, least: float, partners: int | None) -> Data
         compare()
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], schema=schema)
 
-    ordered = found.select("region", "node", "signature", "label", "tree").repartitionByRange("region", "signature").sortWithinPartitions("region", "signature")
-    return ordered.mapInArrow(run, "a binary, b binary").distinct()
+    rows = found.select("region", "node", "signature", "label", "tree")
+    dealt = rows.repartition("region") if partners is None else rows.repartitionByRange("region", "signature")
+    return dealt.sortWithinPartitions("region", "signature").mapInArrow(run, "a binary, b binary").distinct()
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
