@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -91,6 +92,14 @@ def test_all_pairs_of_a_region_are_compared_in_many_partitions(spark):
         spark.conf.set(setting, before)
 
 
+def test_signatures_rule_out_fewer_pairs_than_the_forest():
+    for percent in (80, 85):
+        share, n = percent / 100, near_dedup.HASHES
+        below = math.ceil(near_dedup.least_agreement(percent) * n)
+        ruled_out = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(below))
+        assert ruled_out < (1 - share**near_dedup.DEPTH) ** near_dedup.TREES
+
+
 def test_one_near_copy_stays_with_all_columns(spark):
     docs = table(spark)
     left = near_dedup.without_near_copies(docs)

@@ -31,7 +31,8 @@ PARTNERS = 2
 #: Rows of a region that the first pass compares at once; in a larger region every row meets half as many neighbours.
 BLOCK = 1024
 #: A pair is confirmed on its full sets unless its signatures put it so many standard errors below the threshold.
-MARGIN = 3.5
+#: Fewer pairs at the threshold are lost by this than by sharing no region.
+MARGIN = 6.5
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -87,6 +88,12 @@ def meetings(members: DataFrame) -> DataFrame:
     return placed.join(parts, ["region", "own", "block"]).select("tree", F.col("part").alias("region"), "node", "label")
 
 
+def least_agreement(percent: int) -> float:
+    """The share of equal hashes below which sets can't be expected to share ``percent`` of their union."""
+    share = percent / 100
+    return share - MARGIN * float(np.sqrt(share * (1 - share) / HASHES))
+
+
 def possible_pairs(found: DataFrame, least: float, partners: int | None) -> DataFrame:
     """Pairs (a, b) of nodes with different labels whose signatures agree in at least that share.
 
@@ -174,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = written(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct")
     found = written(regions(distinct), "regions")
     sets = written(sets_of(docs, distinct.join(found.select("node").distinct(), "node").select("doc_id", "node")), "sets")
-    least = percent / 100 - MARGIN * float(np.sqrt(percent / 100 * (1 - percent / 100) / HASHES))
+    least = least_agreement(percent)
     first = written(confirmed(possible_pairs(found.withColumn("label", F.col("node")), least, PARTNERS), sets, percent), "links")
     groups = components(first)
     members = found.select("tree", "region", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
