@@ -84,14 +84,15 @@ def fragments(line: np.ndarray, longest: int) -> Iterator[tuple[int, int, int]]:
             yield q, start, boundary + q + int(z[q])
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """All texts' words as numbers, the words, and how many each text has. White space is that of ASCII."""
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All texts' words as numbers, how many each text has, and each one's words with a space between. White space is that of ASCII."""
     parts = pc.ascii_split_whitespace(texts)
     flat, bounds = parts.flatten(), parts.offsets.to_numpy()
     real = pc.not_equal(flat, "")
     kept = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    coded = flat.filter(real).dictionary_encode()
-    return coded.indices.to_numpy().astype(np.int64), coded, np.diff(kept[bounds - bounds[0]])
+    words, bounds = flat.filter(real), kept[bounds - bounds[0]]
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64), np.diff(bounds), joined
 
 
 def solved(docs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def solved(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for ids, texts in slices(b):
-                codes, coded, sizes = words_of(texts)
+                codes, sizes, joined = words_of(texts)
                 ends = np.cumsum(sizes)
                 # Each text is followed by a number that no word has, and that differs from text to text.
                 line = np.insert(codes, ends, -1 - np.arange(len(ends)))
@@ -114,11 +115,10 @@ def solved(docs: DataFrame) -> DataFrame:
                     text = int(np.searchsorted(starts, start, side="right")) - 1
                     found[text].append({"period": q, "start": start - int(starts[text]), "stop": stop - int(starts[text])})
                 rows = []
-                for i, parts, end, size in zip(ids.to_pylist(), found, ends.tolist(), sizes.tolist(), strict=True):
-                    joined = " ".join(coded[end - size : end].to_pylist())
-                    digest = hashlib.sha256(joined.encode())
+                for i, parts, words in zip(ids.to_pylist(), found, joined.to_pylist(), strict=True):
+                    digest = hashlib.sha256(words.encode())
                     key = hashlib.blake2b(f"{i} ".encode() + digest.digest(), digest_size=16).digest()
-                    rows.append((i, key, joined if parts else None, digest.hexdigest(), parts))
+                    rows.append((i, key, words if parts else None, digest.hexdigest(), parts))
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, key binary, words string, digest string, fragments array<struct<{FRAGMENT}>>")
