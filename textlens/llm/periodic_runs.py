@@ -24,6 +24,8 @@ from textlens.llm.tables import slices, written
 LEAST, PERIODS = 24, 3
 #: Two periods that fit a tile's boundary agree in at least this many words, as LEAST holds three of up to this length.
 SCREEN = LEAST // PERIODS
+#: Bytes of text whose tiles are ruled out together. Their words take some ten numbers each meanwhile.
+TILED_BYTES = 8 << 20
 FRAGMENT = "period long, start long, stop long"
 
 
@@ -104,7 +106,7 @@ def solved(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for ids, texts in slices(b):
+            for ids, texts in slices(b, TILED_BYTES):
                 codes, sizes, joined = words_of(texts)
                 ends = np.cumsum(sizes)
                 # Each text is followed by a number that no word has, and that differs from text to text.
