@@ -11,19 +11,20 @@ plan (hash-set lookups for long lists) instead of joins.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from typing import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textlens.functions.literals import in_words, index_map, sql_string, word_array
+from textlens.functions.literals import in_words, index_map, sql_string, word_array, word_arrays
 from textlens.functions.text import window_starts_sql, windows, words_sql
 from textlens.functions.wordlists import EMOJI_START, EMOJI_SYMBOLS
 
 NOT_FOUND = "query not found"
 REGEX_PREFIX = "regex:"
-# Above this many multi-word keywords, tokens are first narrowed to the keyword vocabulary.
+# More multi-word keywords than this are looked up by one of their words instead of being tried one by one.
 NARROW_ABOVE = 8
 
 
@@ -109,16 +110,32 @@ def _all_words_present(tokens: Column, keywords) -> Column:
     cond = F.lit(False)
     if single:
         cond = cond | F.arrays_overlap(tokens, _word_array(single))
-    if multi:
-        pool = tokens
-        if len(multi) > NARROW_ABOVE:
-            vocab = sorted({w for k in multi for w in k.words})
-            pool = F.filter(tokens, lambda t: in_words(t, vocab))
-        for k in multi:
-            cond = cond | F.forall(_word_array(k.words), _contained_in(pool))
+    if len(multi) > NARROW_ABOVE:
+        return cond | F.exists(indexed_keywords(tokens, multi), _holds_all_words(tokens, multi))
+    for k in multi:
+        cond = cond | F.forall(_word_array(k.words), _contained_in(tokens))
     return cond
 
 
+def indexed_keywords(tokens: Column, keywords) -> Column:
+    """array<int>: places of the keywords that may be among the tokens.
+
+    Each keyword is found by one of its words, the one that the fewest keywords have, so the cost of a long list
+    is that of the few keywords whose word occurs.
+    """
+    uses = Counter(w for k in keywords for w in set(k.words))
+    places: dict[str, list[int]] = {}
+    for i, k in enumerate(keywords):
+        places.setdefault(min(k.words, key=lambda w: (uses[w], -len(w), w)), []).append(i)
+    owners = index_map(sorted(places.items()))
+    return F.flatten(F.transform(F.array_intersect(tokens, _word_array(sorted(places))), lambda w: F.element_at(owners, w)))
+
+
+def _holds_all_words(tokens: Column, keywords):
+    words = word_arrays(k.words for k in keywords)
+    return lambda i: F.forall(F.get(words, i), _contained_in(tokens))
+
+
 def _contained_in(pool: Column):
     return lambda w: F.array_contains(pool, w)
 
@@ -274,12 +291,21 @@ def selecting_keywords(s: Column, keywords: tuple[Keyword, ...]) -> Column:
         owners = index_map(sorted(singles.items()))
         present = F.array_intersect(tokens, _word_array(sorted(singles)))
         parts.append(F.flatten(F.transform(present, lambda w: F.element_at(owners, w))))
+    multi = [(idx, kw) for idx, kw in enumerate(keywords) if kw.kind != "regex" and len(kw.words) > 1]
+    indexed = len(multi) > NARROW_ABOVE
+    if indexed:
+        own, listed = F.lit([idx for idx, _ in multi]), [kw for _, kw in multi]
+        all_words = _holds_all_words(tokens, listed)
+        phrases = _word_array(f" {kw.term} " if kw.kind == "phrase" else "" for kw in listed)
+        padded = F.concat(F.lit(" "), sentence, F.lit(" "))
+        found = F.filter(indexed_keywords(tokens, listed), lambda i: padded.contains(F.get(phrases, i)) & all_words(i))
+        parts.append(F.transform(found, lambda i: F.get(own, i)))
     regex_i = 0
     for idx, kw in enumerate(keywords):
         if kw.kind == "regex":
             cond = regex_matches(sentence, tokens, kw, F.col(regex_flag_name(regex_i)))
             regex_i += 1
-        elif len(kw.words) == 1:
+        elif len(kw.words) == 1 or indexed:
             continue
         elif kw.kind == "phrase":
             cond = phrase_matches(sentence, kw)

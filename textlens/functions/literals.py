@@ -61,6 +61,13 @@ def word_array(words: Iterable[str]) -> Column:
     return _remember(_arrays, key, lambda: F.expr(f"CAST(array({', '.join(sql_string(w) for w in key[1])}) AS array<string>)"))
 
 
+def word_arrays(lists: Iterable[Iterable[str]]) -> Column:
+    """A literal ``array<array<string>>`` column."""
+    lists = tuple(map(tuple, lists))
+    body = lambda: ", ".join(f"array({', '.join(map(sql_string, words))})" for words in lists)
+    return _remember(_arrays, (_context_key(), "word arrays", lists), lambda: F.expr(f"array({body()})"))
+
+
 def index_map(items) -> Column:
     """A literal ``map<string, array<int>>`` from (key, indices) pairs, in one JVM call."""
     items = tuple((k, tuple(ids)) for k, ids in items)

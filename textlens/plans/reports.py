@@ -39,7 +39,8 @@ from textlens.operators.text import check_inline, collapse_repeats, term_windows
 
 ANALYSES = ("trends", "co_occurrence", "sentiment", "stats", "users_list", "installids_list")
 MODES = ("keywords", "emoji", "all")
-BASE_COLUMNS = ("record_id", "user_id", "install_id", "text")
+# ``sents`` stands in for ``text`` in tables that hold a record's sentences already.
+BASE_COLUMNS = ("record_id", "user_id", "install_id", "text", "sents")
 
 
 @dataclass
@@ -118,14 +119,25 @@ def prepared_records(records: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def vocabulary(text: str = "text") -> Column:
+    """Distinct lower-cased tokens of the record, from its text or from its stored sentences."""
+    if text == "sents":
+        return F.array_distinct(F.flatten(F.col("sents.tokens")))
     return F.array_distinct(whitespace_tokens(F.lower(F.col(text))))
 
 
+def text_column(df: DataFrame) -> str:
+    return "sents" if "sents" in df.columns else "text"
+
+
+def sentence_array(text: str) -> Column:
+    return F.col("sents") if text == "sents" else sentence_structs(text)
+
+
 def matching_records(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     """Record-level selection: all records, emoji-or-keyword records, or keyword records."""
     if spec.mode == "all":
         return prepared
-    vocab = vocabulary()
+    vocab = vocabulary(text_column(prepared))
     cond = record_matches(vocab, spec.parsed)
     if spec.mode == "emoji":
         cond = has_emoji(vocab, symbols=()) | cond
@@ -142,10 +154,11 @@ def selected_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     keep = [c for c in ("record_id", "user_id", "install_id") if c in prepared.columns]
     keep += spec.dim_names()
     df = matching_records(prepared, spec)
-    sents = sentence_structs("text")
+    text = text_column(df)
+    sents = sentence_array(text)
     if spec.mode == "keywords":
-        flags = regex_record_flags(vocabulary(), spec.parsed)
-        df = df.select(*keep, "text", *[c.alias(n) for n, c in flags.items()])
+        flags = regex_record_flags(vocabulary(text), spec.parsed)
+        df = df.select(*keep, text, *[c.alias(n) for n, c in flags.items()])
         df = df.select(*keep, F.filter(sents, lambda s: sentence_matches(s, spec.parsed)).alias("_chosen"))
         chosen = collapse_repeats("_chosen") if spec.collapses else F.col("_chosen")
     elif spec.mode == "emoji":
@@ -171,10 +184,10 @@ def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
     keep = [c for c in ("record_id", "user_id", "install_id") if c in prepared.columns]
     keep += spec.dim_names()
     df = matching_records(prepared, spec)
-    parsed = spec.parsed
+    parsed, text = spec.parsed, text_column(df)
     if spec.mode == "keywords":
-        flags = regex_record_flags(vocabulary(), parsed)
-        df = df.select(*keep, "text", *[c.alias(n) for n, c in flags.items()])
+        flags = regex_record_flags(vocabulary(text), parsed)
+        df = df.select(*keep, text, *[c.alias(n) for n, c in flags.items()])
 
         def kws(s: Column) -> Column:
             return selecting_keywords(s, parsed)
@@ -186,7 +199,7 @@ def trend_sentences(prepared: DataFrame, spec: ReportSpec) -> DataFrame:
             return everyone
 
     tagged = F.transform(
-        sentence_structs("text"),
+        sentence_array(text),
         lambda s: F.struct(s["sent_pos"].alias("sent_pos"), s["sentence"].alias("sentence"), s["tokens"].alias("tokens"), kws(s).alias("kws")),
     )
     if spec.mode == "emoji":
