@@ -1,12 +1,10 @@
 """Word vectors: sentence embeddings, concept centroids, cosine distance, sentiment labels.
 
-A sentence vector is the mean of its counted words' vectors. Tokens are exploded, joined to the
-vector table (broadcast or sort-merge, chosen by Spark from the table's measured size) and summed
-back per sentence with a vector aggregate that combines map-side, so one vector per sentence is
-shuffled and components are never exploded into rows.
-
-Identical rows (retried uploads) fall into the same group; ``_k`` keeps their multiplicity so
-counts downstream stay exact (``freq = sum(_k)``).
+A sentence vector is the mean of its counted words' vectors, so sentences with the same counted words
+have the same one. It is computed once for each different list of words: tokens are exploded, joined to the
+vector table (broadcast or sort-merge, chosen by Spark from the table's measured size) and summed with a
+vector aggregate that combines map-side. Labels and distances are taken there, so what is joined back to
+the sentences is narrow.
 """
 
 from __future__ import annotations
@@ -52,6 +50,27 @@ def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
 
 
+def with_bags(rows: DataFrame, query_words: Sequence[str], stop: Sequence[str]) -> DataFrame:
+    """Add ``_bag``: the sentence's counted tokens as one text, null without any. Its vector depends on nothing else."""
+    counted = countable_tokens(F.col("tokens"), sorted(set(query_words) | set(stop)))
+    return rows.withColumn("_bag", F.array_join(counted, " ")).withColumn("_bag", F.when(F.col("_bag") != "", F.col("_bag")))
+
+
+def bag_vectors(bagged: DataFrame, vectors: DataFrame) -> DataFrame:
+    """_bag, n_words and vec for each different bag that has a word with a vector.
+
+    A token with a leading ``-`` contributes the negated vector of the word after it. Words without a vector
+    are gone before anything is summed, and sums combine before they are shuffled.
+    """
+    bags = bagged.where(F.col("_bag").isNotNull()).select("_bag").distinct()
+    tokens = bags.select("_bag", F.explode(F.split("_bag", " ")).alias("_tok"))
+    words = tokens.select("_bag", F.regexp_replace("_tok", "^-", "").alias("word"), F.col("_tok").startswith("-").alias("_negated"))
+    known = words.join(vectors.select("word", "vec"), "word")
+    signed = F.when(F.col("_negated"), F.transform("vec", lambda x: -x)).otherwise(F.col("vec"))
+    summed = known.groupBy("_bag").agg(Summarizer.mean(array_to_vector(signed)).alias("_mean"), F.count(F.lit(1)).alias("n_words"))
+    return summed.select("_bag", F.col("n_words").cast("int").alias("n_words"), vector_to_array("_mean").alias("vec"))
+
+
 def embed_rows(
     rows: DataFrame,
     vectors: DataFrame,
@@ -59,52 +78,17 @@ def embed_rows(
     stop: Sequence[str] = (),
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """Add ``vec`` (mean of counted word vectors, zeros if none), ``n_words`` and multiplicity ``_k``.
-
-    A token with a leading ``-`` contributes the negated vector of the word after it. Every other
-    column of ``rows`` is carried through (and must be groupable).
-    """
-    carried = list(rows.columns)
-    excluded = sorted(set(query_words) | set(stop))
-    counted = countable_tokens(F.col("tokens"), excluded)
-    exploded = rows.select(
-        "*",
-        F.greatest(F.size(counted), F.lit(1)).alias("_m"),
-        F.explode_outer(counted).alias("_tok"),
-    ).select(
-        "*",
-        F.regexp_replace("_tok", "^-", "").alias("_word"),
-        F.when(F.col("_tok").startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0)).alias("_sign"),
-    )
-    vec_side = vectors.select(F.col("word").alias("_word"), F.col("vec").alias("_vec"))
-    joined = exploded.join(vec_side, "_word", "left")
-    signed = F.coalesce(F.transform("_vec", lambda x: x * F.col("_sign")), zeros(width))
-    grouped = joined.groupBy(*carried, "_m").agg(
-        Summarizer.sum(array_to_vector(signed)).alias("_sum"),
-        F.count("_vec").alias("_n"),
-        F.count(F.lit(1)).alias("_c"),
-    )
-    # _c rows per group = copies x _m exploded tokens, so copies = _c / _m.
-    copies = (F.col("_c") / F.col("_m")).cast("bigint")
-    mean = F.when(
-        F.col("_n") > 0,
-        F.transform(vector_to_array("_sum"), lambda x: x / F.col("_n")),
-    ).otherwise(zeros(width))
-    return grouped.select(
-        *carried,
-        (F.col("_n") / copies).cast("int").alias("n_words"),
-        mean.alias("vec"),
-        copies.alias("_k"),
+    """Add ``vec`` (mean of counted word vectors, zeros if none) and ``n_words`` to each row."""
+    bagged = with_bags(rows, query_words, stop)
+    return bagged.join(bag_vectors(bagged, vectors), "_bag", "left").select(
+        *rows.columns, F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("vec", zeros(width)).alias("vec")
     )
 
 
 def embed_sentences(sent_rows: DataFrame, vectors: DataFrame, query_words=(), stop=(), width: int = VECTOR_WIDTH) -> DataFrame:
     """record_id, sent_pos, n_words, vec: one row per sentence row (repeats kept)."""
     rows = sent_rows.select("record_id", "sent_pos", "tokens")
-    emb = embed_rows(rows, vectors, query_words, stop, width)
-    return emb.select(
-        "record_id", "sent_pos", "n_words", "vec", F.explode(F.array_repeat(F.lit(0), F.col("_k").cast("int"))).alias("_r")
-    ).drop("_r")
+    return embed_rows(rows, vectors, query_words, stop, width).drop("tokens")
 
 
 def seed_centroids(spark: SparkSession, vectors: DataFrame, concepts: Mapping[str, Sequence[str]] | None = None, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -169,16 +153,18 @@ def label_sentences(
     width: int = VECTOR_WIDTH,
     centroids: Mapping[str, Sequence[float]] | None = None,
 ) -> DataFrame:
-    """Add ``label`` (and keep ``_k``) to sentence rows carrying ``tokens``.
+    """Add ``label`` to sentence rows carrying ``tokens``. Sentences with the same counted words are judged once.
 
     ``centroids`` (positive and negative) may be passed in when several reports share them.
     """
     spark = rows.sparkSession
     cents = centroids or centroid_values(seed_centroids(spark, vectors, concepts or DEFAULT_CONCEPTS, width))
-    emb = embed_rows(rows, vectors, query_words, stop, width)
+    bagged = with_bags(rows, query_words, stop)
     pos = cosine_distance(F.col("vec"), cents["positive"])
     neg = cosine_distance(F.col("vec"), cents["negative"])
-    return emb.select(*[c for c in emb.columns if c != "vec"], sentiment_label(pos, neg).alias("label"))
+    labels = bag_vectors(bagged, vectors).select("_bag", sentiment_label(pos, neg).alias("label"))
+    unknown = sentiment_label(F.lit(None).cast("double"), F.lit(None).cast("double"))
+    return bagged.join(labels, "_bag", "left").select(*rows.columns, F.coalesce("label", unknown).alias("label"))
 
 
 def keep_close_sentences(
@@ -193,6 +179,6 @@ def keep_close_sentences(
     """Sentence rows within ``threshold`` cosine distance of the context centroid (null drops)."""
     spark = rows.sparkSession
     cents = centroid_values(seed_centroids(spark, vectors, {"context": list(context_words)}, width))
-    emb = embed_rows(rows, vectors, query_words, stop, width)
-    dist = cosine_distance(F.col("vec"), cents["context"])
-    return emb.where(dist <= F.lit(threshold)).drop("vec", "n_words")
+    bagged = with_bags(rows, query_words, stop)
+    close = bag_vectors(bagged, vectors).where(cosine_distance(F.col("vec"), cents["context"]) <= F.lit(threshold))
+    return bagged.join(close.select("_bag"), "_bag", "left_semi").select(*rows.columns)

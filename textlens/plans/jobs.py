@@ -331,7 +331,7 @@ def disambiguate(spark, data_dir):
     kept = vectors.keep_close_sentences(
         rows, word_vectors(spark, data_dir), CONTEXT_WORDS, query_words(parse_keywords(KEYWORDS)), extra_stopwords(spark, data_dir)
     )
-    return _repeat(kept).select("record_id", "sent_pos", "sentence")
+    return kept.select("record_id", "sent_pos", "sentence")
 
 
 def label_sentiment(spark, data_dir):
@@ -342,12 +342,7 @@ def label_sentiment(spark, data_dir):
         "record_id", "sent_pos", "tokens", first_keyword(F.col("sentence"), parsed).alias("keyword")
     )
     labelled = vectors.label_sentences(rows, word_vectors(spark, data_dir), query_words(parsed), extra_stopwords(spark, data_dir))
-    return _repeat(labelled).select("record_id", "sent_pos", "keyword", "label")
-
-
-def _repeat(df: DataFrame) -> DataFrame:
-    """Expand grouped rows back to one row per original row using the multiplicity ``_k``."""
-    return df.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_k").cast("int"))).alias("_r")).drop("_r", "_k")
+    return labelled.select("record_id", "sent_pos", "keyword", "label")
 
 
 # ---------------------------------------------------------------- reports
@@ -430,6 +425,39 @@ def disambiguated_trends(spark, data_dir):
     return reports.trends(fragments(spark, data_dir), spec, word_vectors(spark, data_dir))
 
 
+def first_request_with_context(spark, data_dir) -> tuple[list[str], list[str]]:
+    """Keywords and context words of the first request that has both."""
+    both = table(spark, data_dir, "report_requests").where((F.size("keywords") > 0) & (F.size("context_words") > 0))
+    found = both.orderBy("request_id").select("keywords", "context_words").first()
+    return (list(found[0]), list(found[1])) if found else ([], [])
+
+
+def disambiguated_cooccurrence(spark, data_dir, ngrams: int = 1, least: int = 5, out_root: str | None = None):
+    """Words used with keywords in the sense that the context words give, with punctuation split off."""
+    listed, context = first_request_with_context(spark, data_dir)
+    spec = ReportSpec(
+        analysis="co_occurrence", keywords=listed, context_words=context, time_division=None, ngrams=ngrams, freq_limit=least,
+        users_limit=least, stop=extra_stopwords(spark, data_dir), split_punctuation=True,
+    )
+    report = reports.co_occurrence(fragments(spark, data_dir), spec, word_vectors(spark, data_dir))
+    return delivered(report, spec, "words_in_context", out_root)
+
+
+def csv_cohort_stats(spark, data_dir, cohort_file: str, lookup_file: str, out_root: str | None = None):
+    """Monthly records and users by city, subdivision and gender for the users listed in a CSV file.
+
+    Ids stand in the first column of both headerless files and genders in the third of the lookup.
+    """
+    cohort = side.read_side_csv(spark, cohort_file, 0, [], []).where("key <> ''").distinct()
+    gender = side.read_side_csv(spark, lookup_file, 0, [2], ["gender"])
+    members = enrich.enrich_by_key(enrich.cohort_users(fragments(spark, data_dir), cohort), gender, ["gender"])
+    spec = ReportSpec(
+        analysis="stats", mode="all", time_division="months", bucket_name="month", freq_limit=None, users_limit=None,
+        dims=[("city", F.col("geo.city.name")), ("subdivision", records.first_subdivision()), ("gender", F.col("gender"))],
+    )
+    return delivered(reports.stats(members, spec), spec, "cohort_by_city_and_gender", out_root)
+
+
 def emoji_co_occurrence(spark, data_dir):
     spec = ReportSpec(
         analysis="co_occurrence", keywords=KEYWORDS, mode="emoji", ngrams=4, freq_limit=1, users_limit=1,

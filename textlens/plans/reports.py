@@ -35,7 +35,7 @@ from textlens.functions.text import WEB_NOISE, sentence_structs, whitespace_toke
 from textlens.functions.time import TIME_DIVISIONS, bucket, day_range_condition
 from textlens.operators.aggregate import freq_and_users, min_support
 from textlens.operators.records import complete_condition, field_values_condition, quality_ok
-from textlens.operators.text import check_inline, collapse_repeats, term_windows
+from textlens.operators.text import check_inline, collapse_repeats, term_windows, tokenize_punctuation
 
 ANALYSES = ("trends", "co_occurrence", "sentiment", "stats", "users_list", "installids_list")
 MODES = ("keywords", "emoji", "all")
@@ -62,6 +62,8 @@ class ReportSpec:
     drop_bad: bool = True
     stop: Sequence[str] = ()
     web_noise: bool = True
+    #: Co-occurrence selects sentences on whitespace tokens, then counts tokens without the marks at their ends.
+    split_punctuation: bool = False
     countries: Sequence[str] | None = None
     device_brands: Sequence[str] | None = None
     row_filter: Column | None = None
@@ -237,42 +239,41 @@ def trend_terms(spec: ReportSpec) -> Column:
     return F.expr(f"filter({mentions_sql('tokens', spec.parsed)}, _m -> {' AND '.join(conds)})")
 
 
-def _count_terms(rows: DataFrame, terms: Column, spec: ReportSpec, weight: str | None) -> DataFrame:
+def _count_terms(rows: DataFrame, terms: Column, spec: ReportSpec) -> DataFrame:
     dims = spec.dim_names()
-    carried = ["user_id", *dims] + ([weight] if weight else [])
+    carried = ["user_id", *dims]
     exploded = rows.select(*carried, F.explode(terms).alias("_t")).select(
         F.col("_t.term").alias("term"), *carried
     )
-    counted = freq_and_users(exploded, ["term", *dims], weight=weight)
+    counted = freq_and_users(exploded, ["term", *dims])
     return min_support(counted, spec.freq_limit, spec.users_limit)
 
 
-def _disambiguated(rows: DataFrame, spec: ReportSpec, vectors: DataFrame | None) -> tuple[DataFrame, str | None]:
+def _disambiguated(rows: DataFrame, spec: ReportSpec, vectors: DataFrame | None) -> DataFrame:
     if not spec.context_words:
-        return rows, None
+        return rows
     if vectors is None:
         raise ValueError("context words need a word-vector table")
     from textlens.operators.vectors import keep_close_sentences
 
-    kept = keep_close_sentences(
+    return keep_close_sentences(
         rows, vectors, spec.context_words, query_words(spec.parsed), spec.stop, spec.threshold
     )
-    return kept, "_k"
 
 
 def trends(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None) -> DataFrame:
     """term, dims..., freq, users: keyword mentions in the selected sentences."""
     rows = trend_sentences(prepared_records(records, spec), spec)
-    rows, weight = _disambiguated(rows, spec, vectors)
-    return _count_terms(rows, trend_terms(spec), spec, weight)
+    return _count_terms(_disambiguated(rows, spec, vectors), trend_terms(spec), spec)
 
 
 def co_occurrence(records: DataFrame, spec: ReportSpec, vectors: DataFrame | None = None) -> DataFrame:
     """term, dims..., freq, users: every n-gram (or whole sentence) of the selected sentences."""
     rows = selected_sentences(prepared_records(records, spec), spec)
-    rows, weight = _disambiguated(rows, spec, vectors)
+    if spec.split_punctuation:
+        rows = tokenize_punctuation(rows)
     terms = term_windows("tokens", spec.ngrams, spec.stop, spec.web_noise)
-    return _count_terms(rows, terms, spec, weight)
+    return _count_terms(_disambiguated(rows, spec, vectors), terms, spec)
 
 
 def stats(records: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -309,7 +310,7 @@ def sentiment(records: DataFrame, spec: ReportSpec, vectors: DataFrame, concepts
     )
     labelled = label_sentences(rows, vectors, query_words(spec.parsed), spec.stop, concepts, centroids=centroids)
     dims = spec.dim_names()
-    counted = freq_and_users(labelled, ["keyword", "label", *dims], weight="_k")
+    counted = freq_and_users(labelled, ["keyword", "label", *dims])
     if spec.freq_limit is None and spec.users_limit is None:
         return counted
     return min_support(counted, spec.freq_limit, spec.users_limit)

@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from textlens.functions.ids import hex_id, uuid_from_bytes
 from textlens.functions.time import as_date, day_range_condition
@@ -58,8 +59,13 @@ def scan_avro_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
     Avro stores timestamps as epoch milliseconds, so ``ts`` has millisecond precision.
     """
-    raw = spark.read.format("avro").option("pathGlobFilter", "*.avro").load(folder)
-    return to_records(raw.withColumn("ended_at", F.date_trunc("millisecond", F.col("ended_at"))))
+    return to_records(in_milliseconds(spark.read.format("avro").option("pathGlobFilter", "*.avro").load(folder)))
+
+
+def in_milliseconds(raw: DataFrame, ts: str = "ended_at") -> DataFrame:
+    """The rows with ``ts`` as a timestamp of whole milliseconds; a plain number counts milliseconds from 1970 on."""
+    number = isinstance(raw.schema[ts].dataType, LongType)
+    return raw.withColumn(ts, F.timestamp_millis(ts) if number else F.date_trunc("millisecond", ts))
 
 
 def scan_date_partitions(
@@ -135,8 +141,6 @@ def sample_rows(records: DataFrame, fraction: float | None, seed: int) -> DataFr
         raise ValueError("fraction must lie in (0, 1]")
     if fraction == 1:
         return records
-    from pyspark.sql import Window
-
     order = [F.col("ts"), F.xxhash64(F.col("text"), F.col("user_id"), F.col("install_id"))]
     copy = F.row_number().over(Window.partitionBy("record_id").orderBy(*order))
     return (
@@ -151,25 +155,35 @@ def uniform_hash(*cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
-def sample_files(spark: SparkSession, path: str, fraction: float, seed: int, fmt: str = "parquet") -> DataFrame:
-    """Read only a sample of a folder's files: one file always, each other with probability
-    ``fraction``. Unlike row sampling, unread files cost nothing.
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path and ``name`` of every file below the folder, from its listing alone: no file is opened.
 
-    The choice depends only on the seed and the file names (listed by Spark's file index, not by
-    reading data), so the same seed picks the same files.
+    ``name`` leaves out the folder and the id that Spark gives to each write, so a copy has the same names. Files of
+    one name, as several writes into one folder leave them, are numbered.
     """
-    import hashlib
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/")
+    inside = F.substring_index("path", root + "/", -1)
+    name = F.regexp_replace(inside, "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("path"))
+    return listed.withColumn("name", name).withColumn("name", F.concat_ws("#", "name", copy))
+
+
+def sampled_paths(files: DataFrame, fraction: float, seed: int) -> list[str]:
+    """One file always, each other one with probability ``fraction``, by hashes of the seed and the files' names."""
+    first = files.orderBy(uniform_hash(F.lit(seed), F.lit("first"), F.col("name")), "name").limit(1)
+    others = files.where(uniform_hash(F.lit(seed), F.lit("other"), F.col("name")) < fraction)
+    return sorted({r["path"] for r in first.union(others.select(first.columns)).collect()})
 
+
+def sample_files(spark: SparkSession, path: str, fraction: float, seed: int, fmt: str = "parquet") -> DataFrame:
+    """Read a repeatable sample of a folder's files: one always, each other with probability ``fraction``.
+
+    Unlike row sampling, files that aren't kept cost nothing: they are never opened.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    files = sorted(spark.read.format(fmt).load(path).inputFiles())
-    if not files:
+    chosen = sampled_paths(stored_files(spark, path), fraction, seed)
+    if not chosen:
         raise FileNotFoundError(path)
-
-    def draw(name: str) -> float:
-        digest = hashlib.sha256(f"{seed}:{name}".encode()).digest()
-        return int.from_bytes(digest[:8], "big") / float(1 << 64)
-
-    ranked = sorted(files, key=draw)
-    chosen = [ranked[0]] + [f for f in ranked[1:] if draw(f) < fraction]
     return spark.read.format(fmt).option("basePath", path).load(chosen)
