@@ -1,95 +1,55 @@
-"""A daily trends table maintained by merging one upload day at a time.
+"""A daily trends table maintained by merging new upload days, one or many at a time.
 
-Layout under ``root``::
-
-    partials/day=<typing day>/upload_day=<upload day>/   per (term, user) mention counts
-    table/day=<typing day>/                              term, freq, users
-    applied/upload_day=<upload day>/                     one marker row per applied upload day
-
-Applying an upload day overwrites exactly its own partial partitions (dynamic partition
-overwrite), then recomputes the table partitions of the typing days it touched (late uploads
-change old days; new keys appear) from the partials of those days only, thanks to partition
-pruning. Re-applying a day after a failure rewrites the same partitions with the same content, so
-the table never double counts, and it always equals a full recomputation.
+Two tables change together (see :mod:`textlens.streaming.versions`): ``mentions`` holds the counts of each user, term and
+typing day by upload day, and ``trends`` the finished rows by typing day. A merge replaces the mentions of its upload
+days, then the trends of the typing days that these touch: late uploads change old days. So an upload day may be merged
+again after a failure, or with corrected rows, and the table always equals a full recomputation.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.time import bucket
 from textlens.operators.aggregate import min_support
-from textlens.sources.sinks import path_exists
 from textlens.plans.reports import ReportSpec, prepared_records, trend_sentences, trend_terms
+from textlens.streaming.versions import Change, Parts
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-# Typing days touched by one upload day; bounded by the allowed lateness of uploads.
-MAX_TOUCHED_DAYS = 400
+MENTIONS = "upload_day string, day string, term string, user_id string, n bigint"
+TRENDS = "day string, term string, freq bigint, users bigint"
 
 
 class DailyTrendsTable:
-    def __init__(self, spark: SparkSession, root: str, spec: ReportSpec):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        spec.time_division = "days"
-        spec.bucket_name = "day"
-        spec.freq_limit = spec.users_limit = None
-        self.spec = spec
-
-    def _partials(self, batch: DataFrame) -> DataFrame:
-        spec = self.spec
-        rows = trend_sentences(prepared_records(batch, spec), spec)
-        terms = rows.select("day", "user_id", F.explode(trend_terms(spec)).alias("_m")).select(
-            "day", "user_id", F.col("_m.term").alias("term")
-        )
-        return terms.groupBy("day", "term", "user_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def apply(self, batch: DataFrame, upload_day: str) -> list[str]:
-        """Merge one upload day's records; returns the typing days whose rows changed."""
-        partials = self._partials(batch).withColumn("upload_day", F.lit(upload_day))
-        partials = partials.repartition("day")
-        partials.write.options(**DYNAMIC).mode("overwrite").partitionBy("day", "upload_day").parquet(
-            f"{self.root}/partials"
-        )
-        touched = self._touched_days(batch)
-        if touched:
-            self._recompute(touched)
-        marker = self.spark.createDataFrame([(upload_day,)], "upload_day string").withColumn(
-            "applied_at", F.current_timestamp()
-        )
-        marker.write.options(**DYNAMIC).mode(
-            "overwrite"
-        ).partitionBy("upload_day").parquet(f"{self.root}/applied")
-        return touched
-
-    def _touched_days(self, batch: DataFrame) -> list[str]:
-        days = batch.select(bucket("ts", "days").alias("day")).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-        if len(days) > MAX_TOUCHED_DAYS:
-            raise ValueError("an upload day touches more typing days than allowed")
-        return sorted(r["day"] for r in days if r["day"] is not None)
-
-    def _recompute(self, days: list[str]) -> None:
-        base = f"{self.root}/partials"
-        paths = [p for p in (f"{base}/day={d}" for d in days) if path_exists(self.spark, p)]
-        if not paths:
-            return
-        partials = self.spark.read.option("basePath", base).parquet(*paths)
-        table = partials.groupBy(F.col("day").cast("string").alias("day"), "term").agg(
-            F.sum("n").cast("bigint").alias("freq"), F.count_distinct("user_id").cast("bigint").alias("users")
-        )
-        table = table.repartition("day")
-        table.write.options(**DYNAMIC).mode("overwrite").partitionBy("day").parquet(f"{self.root}/table")
-
-    def applied_days(self) -> list[str]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/applied").select(F.col("upload_day").cast("string")).collect()
-        except Exception:
-            return []
-        return sorted(r[0] for r in rows)
+    def __init__(self, spark: SparkSession, root: str, spec: ReportSpec) -> None:
+        self.parts = Parts(spark, root)
+        upload_day = ("upload_day", F.col("_upload_day"))
+        self.spec = replace(spec, time_division="days", bucket_name="day", freq_limit=None, users_limit=None, dims=[upload_day])
+
+    def merge(self, uploads: DataFrame, upload_day: str = "received_day") -> None:
+        """Add all rows of the upload days that ``uploads`` holds, in place of earlier rows of these days."""
+        tagged = uploads.withColumn("_upload_day", F.col(upload_day).cast("string"))
+        days = tagged.select("_upload_day").where("_upload_day IS NOT NULL").distinct()
+        sentences = trend_sentences(prepared_records(tagged, self.spec), self.spec)
+        terms = sentences.select("upload_day", "day", "user_id", F.explode(trend_terms(self.spec)).alias("_m"))
+        counts = terms.groupBy("upload_day", "day", F.col("_m.term").alias("term"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+
+        before = self.parts.read("mentions", F.col("upload_day"), MENTIONS)
+        change = Change(self.parts)
+        new = change.write("mentions", counts, days, "day", "term")
+        again = F.broadcast(days.withColumnRenamed("_upload_day", "upload_day"))
+        touched = new.select("day").union(before.join(again, "upload_day", "left_semi").select("day")).distinct()
+        whole = before.join(again, "upload_day", "left_anti").unionByName(new).join(touched, "day", "left_semi")
+        table = whole.groupBy("day", "term").agg(F.sum("n").cast("bigint").alias("freq"), F.count_distinct("user_id").cast("bigint").alias("users"))
+        change.write("trends", table, touched, "day", "term")
+        change.commit()
+
+    def merged_days(self) -> list[str]:
+        """Upload days that the table holds."""
+        return sorted(r[0] for r in self.parts.folders("mentions").select("part").collect())
 
     def table(self, freq_limit: int | None = 1, users_limit: int | None = 1) -> DataFrame:
         """The current table; support limits apply to what is read, not to what is stored."""
-        t = self.spark.read.parquet(f"{self.root}/table")
-        t = t.select("term", F.col("day").cast("string").alias("day"), "freq", "users")
-        return min_support(t, freq_limit, users_limit)
+        stored = self.parts.read("trends", F.col("day"), TRENDS)
+        return min_support(stored.select("term", "day", "freq", "users"), freq_limit, users_limit)
