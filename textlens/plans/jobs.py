@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.keywords import parse_keywords, query_words
+from textlens.functions.literals import in_words
+from textlens.functions.text import punctuation_tokens
 from textlens.functions.time import bucket
-from textlens.operators import aggregate, enrich, keywords, records, text, vectors
+from textlens.operators import aggregate, clusters, enrich, keywords, records, text, topics, vectors
 from textlens.plans import reports
 from textlens.plans.reports import ReportSpec
 from textlens.session import scratch_folder
@@ -494,6 +496,32 @@ def trends_by_segment(spark, data_dir, freq_limit: int = 3, users_limit: int = 4
     return delivered(reports.trends(recs, spec), spec, "monthly_segments", out_root)
 
 
+def sentence_clusters(spark, data_dir, about=FEELINGS, k: int = 8):
+    """Themes of the sentences about keywords: each sentence with the number of its cluster.
+
+    Sentences are grouped by direction of their vectors; those without a word that has a vector are left out.
+    """
+    spec = ReportSpec(analysis="co_occurrence", keywords=about, time_division=None)
+    chosen = reports.selected_sentences(reports.prepared_records(fragments(spark, data_dir), spec), spec)
+    rows = vectors.with_bags(chosen.select("record_id", "sent_pos", "sentence", "tokens"), query_words(spec.parsed), extra_stopwords(spark, data_dir))
+    sizes = rows.groupBy("_bag").agg(F.count(F.lit(1)).alias("weight"))
+    length = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x))
+    embedded = vectors.bag_vectors(rows, word_vectors(spark, data_dir)).withColumn("_length", length).where("_length > 0")
+    points = embedded.join(sizes, "_bag").select("_bag", "weight", F.transform("vec", lambda x: x / F.col("_length")).alias("vec"))
+    path = scratch_folder(spark, "sentence-vectors")
+    points.write.parquet(path)
+    points = spark.read.parquet(path)
+    themes = clusters.nearest(points, clusters.fit(points, k), "_bag")
+    return rows.join(themes, "_bag").select("record_id", "sent_pos", "sentence", "cluster")
+
+
+def topic_model(spark, data_dir, k: int = 10):
+    """The topics that people write about, each with its ten most probable words."""
+    is_word = lambda t: t.rlike(r"^\p{L}+$") & ~in_words(t, report_stopwords(spark, data_dir))
+    written = records.filter_quality(fragments(spark, data_dir)).select(F.filter(punctuation_tokens(F.lower("text")), is_word).alias("words"))
+    return topics.topics(written, k)
+
+
 def sentiment_by_brand(spark, data_dir, out_root: str | None = None):
     """Positive, neutral and negative sentences about keywords, per device brand and month."""
     brand = F.lower(F.regexp_replace("device_brand", r"^\s+|\s+$", ""))
