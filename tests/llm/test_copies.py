@@ -24,6 +24,13 @@ def test_filter_misses_no_key():
         assert found.may_hold(keys + np.uint64(1)).mean() < 0.05 if n > 100 else True
 
 
+def test_sizes_of_intersections(monkeypatch):
+    monkeypatch.setattr(near_dedup, "COLUMNS", 8)
+    chance = np.random.default_rng(1)
+    sets = [np.unique(chance.integers(0, 60, n)) for n in (0, 1, 30, 50, 80)]
+    assert near_dedup.shared_sizes(sets).tolist() == [[len(set(a) & set(b)) for b in map(np.ndarray.tolist, sets)] for a in map(np.ndarray.tolist, sets)]
+
+
 def test_exact_copies(spark):
     groups: dict[bytes, list] = {}
     for i, t in texts():
@@ -87,7 +94,10 @@ def test_all_pairs_of_a_region_are_compared_in_many_partitions(spark):
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        assert near_dedup.possible_pairs(found, 0.9, None).count() == 60 * 59 // 2
+        members = near_dedup.open_nodes(found, 0.9)
+        assert members.count() == 60
+        sets = members.withColumn("shingles", F.array(*(F.lit(k).cast("long") for k in range(5))))
+        assert near_dedup.links_between(sets, 80).count() == 59
     finally:
         spark.conf.set(setting, before)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,18 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved
         if not changed:
             return labels
+
+
+def spanning(alike: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect what the symmetric matrix connects, fewer than it has rows."""
+    left = np.ones(len(alike), bool)
+    for root in range(len(alike)):
+        if not left[root]:
+            continue
+        left[root], ready = False, [root]
+        while ready:
+            i = ready.pop()
+            new = np.flatnonzero(alike[i] & left)
+            left[new] = False
+            ready += new.tolist()
+            yield from ((i, k) for k in new.tolist())

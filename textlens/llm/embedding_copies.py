@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm.components import components
+from textlens.llm.components import components, spanning
 from textlens.llm.shingles import mixed
 from textlens.llm.tables import written
 from textlens.llm.whitening import complete
@@ -124,21 +124,6 @@ def parts(distinct: DataFrame, tables: Tables) -> DataFrame:
     return both.select(part.alias("part"), "table", (F.col("block") != F.least("block", "other")).alias("second"), (F.col("block") != F.col("other")).alias("apart"), "node", "copies", "vector")
 
 
-def spanning(alike: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect what the symmetric matrix connects, fewer than it has rows."""
-    left = np.ones(len(alike), bool)
-    for root in range(len(alike)):
-        if not left[root]:
-            continue
-        left[root], ready = False, [root]
-        while ready:
-            i = ready.pop()
-            new = np.flatnonzero(alike[i] & left)
-            left[new] = False
-            ready += new.tolist()
-            yield from ((i, k) for k in new.tolist())
-
-
 def links(found: DataFrame, tables: Tables, least: float) -> DataFrame:
     """node, other and n: links of a spanning forest (n is null), and how many vectors a node is linked with (other is null).
 

@@ -6,8 +6,9 @@ region; inside it, deeper agreement brings similar ones next to each other, and
 which pairs can be similar enough. These are confirmed on the full sets.
 
 A first pass links each text with its most similar partners in every tree. The second one compares all texts
-of a region that the first left in different groups, in blocks of bounded size, so a dense region isn't
-expanded into all of its pairs, and no link between groups is lost, however large the region is.
+of a region that the first left in different groups, in blocks of bounded size. A block is confirmed in one task, which
+tells a spanning forest of its links. So a dense region isn't expanded into all of its pairs, and no link between groups
+is lost, however large the region is.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm.components import components
+from textlens.llm.components import components, spanning
 from textlens.llm.shingles import multipliers, shingle_sets, signature
 from textlens.llm.tables import documents, slices, written
 
@@ -30,6 +31,8 @@ HASH_BYTES = 4
 PARTNERS = 2
 #: Rows of a region that the first pass compares at once; in a larger region every row meets half as many neighbours.
 BLOCK = 1024
+#: Shingles that two texts or more share are looked at so many at a time.
+COLUMNS = 4096
 #: A pair is confirmed on its full sets unless its signatures put it so many standard errors below the threshold.
 #: Fewer pairs at the threshold are lost by this than by sharing no region.
 MARGIN = 6.5
@@ -94,57 +97,109 @@ def least_agreement(percent: int) -> float:
     return share - MARGIN * float(np.sqrt(share * (1 - share) / HASHES))
 
 
-def possible_pairs(found: DataFrame, least: float, partners: int | None) -> DataFrame:
-    """Pairs (a, b) of nodes with different labels whose signatures agree in at least that share.
-
-    ``partners`` is how many a node has at most in each region, among its neighbours there. None takes all
-    pairs, each in the first tree where its ends share a region; regions must be of bounded size then, as
-    each is held by one task.
-    """
+def agreement(nodes: int, signatures: list[bytes], labels: list, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, and for each two nodes the share of equal ones; 0 if it is below ``least`` or both have one label."""
+    hashes, named = np.frombuffer(b"".join(signatures), "<u4").reshape(nodes, HASHES), np.array(labels, object)
+    alike = np.stack([(hashes == h).mean(1) for h in hashes])
+    alike[(named[:, None] == named[None]) | (alike < least)] = 0
+    return hashes, alike
+
+
+def regions_of(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[list[tuple]]:
+    """Rows of each region, whose name stands first; a region of over ``most`` rows in blocks that half overlap."""
+    held: list[tuple] = []
+    for b in batches:
+        for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            if held and held[0][0] != row[0]:
+                yield held
+                held = []
+            elif len(held) == most:
+                yield held
+                held = held[most // 2 :]
+            held.append(row)
+    if held:
+        yield held
+
+
+def best_partners(found: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of nodes whose signatures agree in at least that share: each node's PARTNERS nearest ones in a region."""
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
-    def pairs(tree: int, nodes: list[bytes], hashes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-        alike = np.stack([(hashes == h).mean(1) for h in hashes])
-        alike[(labels[:, None] == labels[None]) | (alike < least)] = 0
-        if partners is not None and len(nodes) > partners:
-            best = np.argpartition(-alike, partners - 1, axis=1)[:, :partners]
-            chosen = np.zeros(alike.shape, bool)
-            np.put_along_axis(chosen, best, True, axis=1)
-            alike[~(chosen | chosen.T)] = 0
-        starts = hashes[:, : tree * DEPTH].reshape(len(nodes), tree, DEPTH)
-        for i, j in zip(*np.nonzero(np.triu(alike)), strict=True):
-            if partners is None and (starts[i] == starts[j]).all(1).any():
-                continue
-            yield min(nodes[i], nodes[j]), max(nodes[i], nodes[j])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
         out: set[tuple[bytes, bytes]] = set()
-
-        def compare() -> None:
-            if len(held) > 1:
-                out.update(pairs(held[0][4], [r[1] for r in held], np.frombuffer(b"".join(r[2] for r in held), "<u4").reshape(len(held), HASHES), np.array([r[3] for r in held], object)))
-
-        for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                if held and held[0][0] != row[0]:
-                    compare()
-                    held = []
-                elif partners is not None and len(held) == BLOCK:
-                    compare()
-                    held = held[BLOCK // 2 :]
-                held.append(row)
+        told = lambda: pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], schema=schema)
+        for rows in regions_of(batches, BLOCK):
+            nodes = [r[1] for r in rows]
+            _, alike = agreement(len(rows), [r[2] for r in rows], nodes, least)
+            if len(nodes) > PARTNERS:
+                best = np.argpartition(-alike, PARTNERS - 1, axis=1)[:, :PARTNERS]
+                chosen = np.zeros(alike.shape, bool)
+                np.put_along_axis(chosen, best, True, axis=1)
+                alike[~(chosen | chosen.T)] = 0
+            out.update((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for i, j in zip(*np.nonzero(np.triu(alike)), strict=True))
             if len(out) > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*out, strict=True)], schema=schema)
+                yield told()
                 out.clear()
-        compare()
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], schema=schema)
+        yield told()
 
-    rows = found.select("region", "node", "signature", "label", "tree")
-    dealt = rows.repartition("region") if partners is None else rows.repartitionByRange("region", "signature")
+    dealt = found.select("region", "node", "signature").repartitionByRange("region", "signature")
     return dealt.sortWithinPartitions("region", "signature").mapInArrow(run, "a binary, b binary").distinct()
 
 
+def open_nodes(parts: DataFrame, least: float) -> DataFrame:
+    """region, node and label of those that may be linked with another label's node in the region.
+
+    A pair counts in the first tree where its ends share a region. Regions must be of bounded size.
+    """
+    schema = pa.schema([("region", pa.int64()), ("node", pa.binary()), ("label", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regions_of(batches):
+            tree = rows[0][4]
+            hashes, alike = agreement(len(rows), [r[2] for r in rows], [r[3] for r in rows], least)
+            for t in range(tree):
+                start = np.unique(hashes[:, t * DEPTH : (t + 1) * DEPTH], axis=0, return_inverse=True)[1].ravel()
+                alike[start[:, None] == start[None]] = 0
+            kept = [rows[k] for k in np.flatnonzero(alike.any(1))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in kept], f.type) for k, f in zip((0, 1, 3), schema, strict=True)], schema=schema)
+
+    rows = parts.select("region", "node", "signature", "label", "tree").repartition("region").sortWithinPartitions("region")
+    return rows.mapInArrow(run, "region long, node binary, label binary")
+
+
+def shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each two sets. Only elements that two of them share are looked at."""
+    elements, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    number = np.cumsum(uses > 1) - 1
+    held = uses[place] > 1
+    owner, column = owner[held], number[place[held]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    sizes = np.zeros((len(sets),) * 2, np.float32)
+    for low in range(0, int((uses > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(column, (low, low + COLUMNS))
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[owner[a:b], column[a:b] - low] = 1
+        sizes += table @ table.T
+    return sizes
+
+
+def links_between(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what full sets connect in each region between different labels: fewer than it has nodes."""
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regions_of(batches):
+            sets, labels = [np.array(r[3], np.int64) for r in rows], np.array([r[2] for r in rows], object)
+            shared, size = shared_sizes(sets).astype(np.int64), np.array([len(x) for x in sets])
+            alike = (100 * shared >= percent * (size[:, None] + size[None] - shared)) & (labels[:, None] != labels[None])
+            found = [(rows[i][1], rows[k][1]) for i, k in spanning(alike)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], schema=schema)
+
+    return members.select("region", "node", "label", "shingles").repartition("region").sortWithinPartitions("region").mapInArrow(run, "a binary, b binary")
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """node and its sorted shingles, for the wanted documents (doc_id, node)."""
     schema = pa.schema([("node", pa.binary()), ("shingles", pa.list_(pa.int64()))])
@@ -182,11 +237,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = written(regions(distinct), "regions")
     sets = written(sets_of(docs, distinct.join(found.select("node").distinct(), "node").select("doc_id", "node")), "sets")
     least = least_agreement(percent)
-    first = written(confirmed(possible_pairs(found.withColumn("label", F.col("node")), least, PARTNERS), sets, percent), "links")
+    first = written(confirmed(best_partners(found, least), sets, percent), "links")
     groups = components(first)
     members = found.select("tree", "region", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     apart = meetings(written(members, "members")).join(distinct.select("node", "signature"), "node")
-    more = written(confirmed(possible_pairs(apart, least, None), sets, percent), "links")
+    more = written(links_between(written(open_nodes(apart, least), "open").join(sets, "node"), percent), "links")
     whole = components(first.union(more))
     labelled = distinct.select("node", "doc_id").join(whole, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least_id = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
