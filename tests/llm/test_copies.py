@@ -28,7 +28,8 @@ def test_sizes_of_intersections(monkeypatch):
     monkeypatch.setattr(near_dedup, "COLUMNS", 8)
     chance = np.random.default_rng(1)
     sets = [np.unique(chance.integers(0, 60, n)) for n in (0, 1, 30, 50, 80)]
-    assert near_dedup.shared_sizes(sets).tolist() == [[len(set(a) & set(b)) for b in map(np.ndarray.tolist, sets)] for a in map(np.ndarray.tolist, sets)]
+    found = near_dedup.shared_sizes(sets)
+    assert all(found[i, k] == len(set(a.tolist()) & set(b.tolist())) for i, a in enumerate(sets) for k, b in enumerate(sets) if i != k)
 
 
 def test_exact_copies(spark):

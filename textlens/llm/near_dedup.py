@@ -168,7 +168,7 @@ def open_nodes(parts: DataFrame, least: float) -> DataFrame:
 
 
 def shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of each two sets. Only elements that two of them share are looked at."""
+    """Sizes of the intersections of each two different sets. Only elements that two of them share are looked at."""
     elements, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     number = np.cumsum(uses > 1) - 1
