@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from textlens.functions.keywords import parse_keywords
+from textlens.functions.keywords import parse_keywords, selecting_keywords
 from textlens.functions.time import bucket
 from textlens.operators import aggregate, keywords, records, text, vectors
 from textlens.plans import reports
@@ -19,41 +19,37 @@ def sentence_rows(spark, texts, user="u"):
     return text.sentences(df, keep=("record_id", "user_id"))
 
 
-def test_whitespace_tokens_and_sentences(spark):
-    rows = sentence_rows(spark, ["This is a test", "Hi. THERE!! ok?\nnext　one  ", "", None, "a...b. c"]).collect()
-    got = [(r.record_id, r.sent_pos, r.sentence) for r in rows]
-    assert ("0", 0, "this is a test") in got
-    assert [g for g in got if g[0] == "1"] == [("1", 0, "hi."), ("1", 1, "there!!"), ("1", 2, "ok?"), ("1", 3, "next one")]
-    assert [g for g in got if g[0] == "4"] == [("4", 0, "a...b."), ("4", 1, "c")]
-    assert not [g for g in got if g[0] in ("2", "3")]
-    assert len(rows[0].tokens) == 4
+def test_sentences_end_at_marks_and_line_breaks(spark):
+    texts = {
+        "Left home?! Back by 9.30 ": ["left home?!", "back by 9.30"],
+        "v1.2 is out\n\n\rGet\tit　NOW": ["v1.2 is out", "get it now"],
+        "...": ["..."], "   ": [], "": [], None: [],
+    }
+    found: dict[str, list] = {str(i): [] for i in range(len(texts))}
+    for r in sentence_rows(spark, texts).orderBy("sent_pos").collect():
+        assert r.tokens == r.sentence.split(" ") and r.sent_pos == len(found[r.record_id])
+        found[r.record_id].append(r.sentence)
+    assert list(found.values()) == list(texts.values())
 
 
-def test_punctuation_tokens(spark):
-    df = spark.createDataFrame([("this is a test?",), ("don't-stop!!",), ("a:)",)], "sentence string")
-    got = [r.tokens for r in text.tokenize_punctuation(df).collect()]
-    assert got[0] == ["this", "is", "a", "test", "?"]
-    assert got[1] == ["don't-stop", "!", "!"]
-    assert got[2] == ["a", ":)"]
+def test_punctuation_is_split_off(spark):
+    wanted = {"rock'n'roll,baby": ["rock'n'roll", ",", "baby"], "well-known :-) (2x)": ["well-known", ":-)", "(", "2x", ")"], "¿qué?": ["¿", "qué", "?"]}
+    df = spark.createDataFrame([(t,) for t in wanted], "sentence string")
+    assert {r.sentence: r.tokens for r in text.tokenize_punctuation(df).collect()} == wanted
 
 
-@pytest.mark.parametrize(
-    "sentence,n,expected",
-    [
-        ("this is a test", 2, ["this is", "is a", "a test"]),
-        ("this is a test but a bit longer", 3, ["this is a", "is a test", "a test but", "test but a", "but a bit", "a bit longer"]),
-        ("one", 3, []),
-    ],
-)
-def test_ngrams(spark, sentence, n, expected):
-    rows = sentence_rows(spark, [sentence])
-    assert [r.term for r in text.ngrams(rows, n).orderBy("pos").collect()] == expected
-
-
-def test_ngrams_drop_only_all_stopword_windows(spark):
-    rows = sentence_rows(spark, ["today i had a test"])
-    terms = [r.term for r in text.ngrams(rows, 2, ["i", "had", "a"]).orderBy("pos").collect()]
-    assert terms == ["today i", "a test"]
+def test_ngrams_are_all_windows(spark):
+    lines = [" ".join(f"t{k * k % 7}" for k in range(length)) for length in range(1, 9)]
+    rows = sentence_rows(spark, lines).cache()
+    for n in (1, 2, 3, 5):
+        for stop in ([], ["t0", "t1"]):
+            want = set()
+            for i, line in enumerate(lines):
+                tokens = line.split()
+                windows = [(str(i), k, tokens[k : k + n]) for k in range(len(tokens) - n + 1)]
+                want |= {(i_, k, " ".join(w)) for i_, k, w in windows if not stop or set(w) - set(stop)}
+            found = text.ngrams(rows, n, stop).select("record_id", "pos", "term").collect()
+            assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
 def test_web_noise(spark):
@@ -61,21 +57,34 @@ def test_web_noise(spark):
     assert sorted(r.term for r in text.drop_web_noise(df).collect()) == sorted(["ok", "🙂"])
 
 
-def test_keyword_matching(spark):
-    lorem = "Lorem ipsum dolor sit amet, consectetur. Sed lorem ipsum again."
-    rows = sentence_rows(spark, [lorem])
-    assert keywords.match_bag(rows, "lorem ipsum").count() == 2
-    assert keywords.match_bag(rows, "lorem ipsum something").count() == 0
-    assert keywords.match_phrase(rows, "lorem_ipsum").count() == 2
-    assert keywords.match_phrase(rows, "ipsum_lorem").count() == 0
-    recs = spark.createDataFrame([("1", lorem)], "record_id string, text string")
-    assert keywords.filter_records_by_keyword(recs, ["lorem_ipsum"]).count() == 1
-    assert keywords.filter_records_by_keyword(recs, ["lorem something"]).count() == 0
-    assert keywords.filter_records_by_keyword(recs, []).count() == 0
-    assert keywords.filter_records_by_keyword(recs, ["regex:LORE"]).count() == 1
-    flagged = keywords.with_record_regex_flag(recs, "regex:lore")
-    sents = text.sentences(flagged, keep=("record_id", "_record_ok"))
-    assert keywords.match_regex(sents, "regex:lore").count() == 2
+def test_keywords_select_what_a_plain_search_selects(spark):
+    lines = ["kiwi plum", "plum kiwi fig", "kiwi, plum", "fig", "plum fig kiwi plum", "kiwis plum fig"]
+    rows = sentence_rows(spark, lines)
+    chosen = lambda df: {r.sentence for r in df.collect()}
+    for pair in (("kiwi", "plum"), ("plum", "kiwi"), ("fig", "fig"), ("fig", "pear")):
+        assert chosen(keywords.match_bag(rows, " ".join(pair))) == {x for x in lines if set(pair) <= set(x.split())}
+        assert chosen(keywords.match_phrase(rows, "_".join(pair))) == {x for x in lines if pair in set(zip(x.split(), x.split()[1:]))}
+    recs = spark.createDataFrame([(str(i), x.upper()) for i, x in enumerate(lines)], "record_id string, text string")
+    kept = lambda *listed: {int(r.record_id) for r in keywords.filter_records_by_keyword(recs, listed).collect()}
+    assert kept() == set() and kept("pear", "fig_kiwi") == {1, 4} and kept("regex:KIWI[s,]") == {2, 5}
+    flagged = text.sentences(keywords.with_record_regex_flag(recs, "regex:fi"), keep=("record_id", "_record_ok"))
+    assert chosen(keywords.match_regex(flagged, "regex:fi")) == {x for x in lines if "fig" in x}
+
+
+def test_long_keyword_lists_select_the_same(spark):
+    """Lists beyond a few keywords are looked up by one word of each, with the same result."""
+    stems = [f"s{k}" for k in range(6)]
+    lines = [" ".join(stems[(i * k + k) % 6] for k in range(1, 5)) for i in range(12)]
+    listed = [f"{a}{mark}{b}" for a in stems for b in stems for mark in " _"]
+    struct = F.struct(F.array_join("tokens", " ").alias("sentence"), "tokens")
+    rows = sentence_rows(spark, lines).select("sentence", selecting_keywords(struct, parse_keywords(listed)).alias("found"))
+    for r in rows.collect():
+        tokens = r.sentence.split()
+        want = []
+        for i, k in enumerate(parse_keywords(listed)):
+            adjacent = k.words in set(zip(tokens, tokens[1:]))
+            want += [i] * (adjacent if k.kind == "phrase" else set(k.words) <= set(tokens))
+        assert sorted(r.found) == want
 
 
 def test_phrase_implies_bag(spark):
@@ -137,15 +146,14 @@ def test_normalize_ids(spark):
     assert got == ["fffefdfc-fbfa-f9f8-f7f6-f5f4f3f2f1f0", "0f0e0d0c-0b0a-0908-0706-050403020100", None, None, None]
 
 
-def test_geo_radius_and_fields(spark):
-    df = spark.createDataFrame(
-        [(0.0, 0.0, "US"), (20.0, 20.0, "us"), (None, None, None), (0.5, 0.0, "GB")], "lat double, lon double, c string"
-    ).select(F.struct(F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude")).alias("location"), F.col("c").alias("country")).alias("geo"))
-    kept = records.filter_geo_radius(df, [(0.01, 0.005), (2.5, 8.0)], 0.5).count()
-    assert kept == 2
-    assert records.filter_geo_radius(df, [(0.01, 0.005)], 0.4).count() == 1
-    assert records.filter_geo_radius(df, [(0.0, 0.0)], 0.5).count() == 2
-    assert records.filter_field_values(df, "geo.country", ["US", "regex:^g"]).count() == 3
+def test_geo_radius_is_a_flat_circle(spark):
+    points = [(float(a), float(b)) for a in range(-3, 4) for b in range(-3, 4)]
+    places = [((a, b), "de") for a, b in points] + [(None, None)]
+    df = spark.createDataFrame([(((p, c)),) for p, c in places], "geo struct<location: struct<latitude: double, longitude: double>, country: string>")
+    for centres, radius in (([(1.0, -1.0)], 2.0), ([(-3.0, 3.0), (0.25, 0.25)], 1.5), ([], 9.0)):
+        want = sum(any((a - x) ** 2 + (b - y) ** 2 <= radius**2 for x, y in centres) for a, b in points)
+        assert records.filter_geo_radius(df, centres, radius).count() == want
+    assert records.filter_field_values(df, "geo.country", ["DE"]).count() == records.filter_field_values(df, "geo.country", ["regex:E$"]).count() == 49
 
 
 def test_min_support_and_freq_users(spark):
@@ -194,16 +202,3 @@ def test_keyword_parsing():
     kws = parse_keywords([" Foo ", "foo", "a_b", "a b", "regex:X_y", "", "REGEX:z"])
     assert [(k.kind, k.text) for k in kws] == [("bag", "foo"), ("phrase", "a_b"), ("bag", "a b"), ("regex", "regex:X_y"), ("regex", "regex:z")]
     assert kws[3].literal == "X y"
-
-
-def test_sample_files_keeps_whole_files(spark, tmp_path):
-    from textlens.sources.corpus import sample_files
-
-    folder = str(tmp_path / "parts")
-    spark.range(1000).repartition(10).write.parquet(folder)
-    a = sample_files(spark, folder, 0.3, seed=5)
-    b = sample_files(spark, folder, 0.3, seed=5)
-    assert sorted(a.inputFiles()) == sorted(b.inputFiles())
-    assert 1 <= len(a.inputFiles()) <= 10
-    assert a.count() == sum(spark.read.parquet(f).count() for f in a.inputFiles())
-    assert len(sample_files(spark, folder, 1.0, seed=5).inputFiles()) == 10

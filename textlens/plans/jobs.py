@@ -419,7 +419,7 @@ def sentiment_by_country(spark, data_dir):
         time_division=None, dims=[("country", F.upper(F.col("geo.country"))), ("month", bucket("ts", "months"))],
         stop=extra_stopwords(spark, data_dir),
     )
-    return delivered(reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir)), spec, "weekly_sentiment")
+    return delivered(reports.sentiment(fragments(spark, data_dir), spec, word_vectors(spark, data_dir)), spec, "monthly_sentiment_by_country")
 
 
 def disambiguated_trends(spark, data_dir):

@@ -42,12 +42,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "textl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh temporary one only when none is configured."""
+    """The session's checkpoint folder. A local session without one gets a temporary folder; a cluster needs a shared one."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="textlens-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
