@@ -77,8 +77,3 @@ def index_map(items) -> Column:
         return F.expr(f"map({body})")
 
     return _remember(_arrays, (_context_key(), "index map", items), build)
-
-
-def cached_literal(key, build) -> Column:
-    """Any literal-only column (for example a map of constants), built once per session and key."""
-    return _remember(_arrays, (_context_key(), "literal", key), build)
