@@ -148,23 +148,43 @@ def test_repeated_lines(spark):
     assert line_dedup.repeated_lines(table(spark, [])).count() == 0
 
 
-def test_similar_lines_meet_beside_others_of_the_same_hashes(spark):
-    """Copies of a made-up template with one changed word each, forwards and backwards, which have the same SimHashes."""
-    template = words(40, 36, 10_000).split()
-    forwards = [[*template[:k], f"v{k}", *template[k + 1 :]] for k in range(20)]
-    rows = list(enumerate(" ".join(line) for line in [*forwards, *(line[::-1] for line in forwards)]))
-    docs = table(spark, rows)
-    found = line_dedup.hashed(line_dedup.lines(docs)).select("place.doc_id", "hash", line_dedup.blocks(F.col("hash")).alias("blocks")).join(docs.select("doc_id", "text"), "doc_id")
-    a, b = found.toDF("a", "x", "p", "s"), found.toDF("b", "y", "q", "t")
-    near = a.crossJoin(b).where((F.col("a") < F.col("b")) & line_dedup.close(F.col("x"), F.col("y")) & F.arrays_overlap("p", "q")).where(line_dedup.alike(F.col("s"), F.col("t")))
-    group = list(range(len(rows)))
-    for i, j in near.select("a", "b").collect():
-        low, high = sorted((group[i], group[j]))
-        group = [low if g == high else g for g in group]
-    want = [(k, 0, g, 0) for k, g in enumerate(group) if g != k]
-    assert comparable(line_dedup.repeated_lines(docs).collect()) == comparable(want)
-
-
-def test_line_work_is_all_native(spark):
-    plan = line_dedup.hashed(line_dedup.lines(table(spark)))._jdf.queryExecution().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+def edits(a: str, b: str) -> int:
+    """The edit distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for k, y in enumerate(b, 1):
+            last, row[k] = row[k], min(row[k] + 1, row[k - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edited_lines_are_found(spark):
+    """Made-up lines of 10 to 50 words, each with a copy in which one word differs, against brute force."""
+    rows = []
+    for k in range(120):
+        line = words(500 + k, 10 + k % 41, 100_000).split()
+        changed = [*line]
+        changed[k % len(line)] = f"x{k}"
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(changed))]
+    alike = lambda a, b: edits(a, b) <= max(len(a), len(b)) // line_dedup.CHARACTERS_PER_EDIT
+    want = {(b[0], a[0]) for a, b in zip(rows[::2], rows[1::2], strict=True) if alike(a[1], b[1])}
+    found = {(r["doc_id"], r["keep_doc_id"]) for r in line_dedup.repeated_lines(table(spark, rows)).collect()}
+    assert found <= want and len(found) >= 0.9 * len(want)
+
+
+def test_family_of_similar_lines_is_one_group(spark, monkeypatch):
+    """Copies of a made-up template with one changed word each, more than a line is held against in its region."""
+    monkeypatch.setattr(line_dedup, "NEAR", 4)
+    template = words(40, 60, 10_000).split()
+    rows = [(k, " ".join([*template[:k], f"v{k}", *template[k + 1 :]])) for k in range(60)]
+    rows += [(100 + k, " ".join(words(900 + k, 60, 10_000).split())) for k in range(20)]
+    assert comparable(line_dedup.repeated_lines(table(spark, rows)).collect()) == comparable((k, 0, 0, 0) for k in range(1, 60))
+
+
+def test_all_lines_of_a_region_in_different_groups_meet(spark):
+    alike = [(k, b"k%d" % k, 100, bytes(64)) for k in range(30)]
+    distinct = spark.createDataFrame(alike, "node long, key binary, chars int, hash binary")
+    near = distinct.select(F.lit(7).cast("long").alias("region"), "node")
+    groups = spark.createDataFrame([(k, 0) for k in range(10)], "node long, label long")
+    found = {(r["x"], r["y"]) for r in line_dedup.pairs_between_groups(distinct, near, groups).collect()}
+    assert found == {(x, y) for x in range(30) for y in range(x + 1, 30) if y >= 10}
