@@ -76,6 +76,21 @@ def test_secret_structures():
     assert kinds("AKIA" + "A" * 16 + " " + "0" * 24 + " AKIA" + "A" * 15 + " " + "0" * 23) == ["access", "hex"]
 
 
+def test_keys_below_long_lines():
+    """Structures of keys made up for the test, without any real key, in lines as key files have them."""
+
+    def element(tag: int, *parts: bytes) -> bytes:
+        data = b"".join(parts)
+        return bytes([tag, 0x82]) + len(data).to_bytes(2, "big") + data
+
+    algorithm = element(0x30, element(0x06, b"\x2a\x03"))
+    for key in (element(0x30, element(0x02, b"\0"), algorithm, element(0x04, bytes(200))), element(0x30, algorithm, element(0x04, bytes(130)))):
+        encoded = base64.b64encode(key).decode()
+        lines = "\n".join(encoded[k : k + 64] for k in range(0, len(encoded), 64))
+        for before in ("", "x" * 30 + "\n", "Headline" * 5 + "\r\n", "M" * 64 + "\n" + "x" * 64 + "\n"):
+            assert secrets.found_in(before + lines + " end") == [(len(before), len(before + lines), "der_key")]
+
+
 def test_secrets_of_a_table(spark):
     assert secrets.secret_spans(table(spark)).where(F.size("secrets") == 0).count() == len(texts())
 

@@ -67,13 +67,13 @@ def is_der_key(data: bytes) -> bool:
     """A sequence that fills the data and holds what key encodings hold.
 
     That is a version and an algorithm or octets (private keys), a version and at least eight integers
-    (RSA), or an algorithm and a bit string (public keys).
+    (RSA), an algorithm and a bit string (public keys), or an algorithm and octets (encrypted private keys).
     """
     outer = der_element(data, 0, len(data))
     if not outer or outer[0] != SEQUENCE or outer[2] != len(data):
         return False
     tags = der_tags(data, outer[1], outer[2])
-    if tags[:2] == [SEQUENCE, BIT_STRING]:
+    if tags[:2] in ([SEQUENCE, BIT_STRING], [SEQUENCE, OCTET_STRING]):
         inner = der_element(data, outer[1], outer[2])
         return len(tags) == 2 and der_tags(data, inner[1], inner[2])[:1] == [OBJECT_ID]
     return tags[:1] == [INTEGER] and (tags[1:3] == [SEQUENCE, OCTET_STRING] or tags[1:2] == [OCTET_STRING] or len(tags) >= 9 and set(tags[:9]) == {INTEGER})
@@ -100,18 +100,38 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def key_lines(run: str) -> Iterator[int]:
+    """Where a key may start in a run: at its start, and at lines whose first bytes announce what follows them."""
+    yield 0
+    at, letters = 0, sum(len(line.rstrip("\r=")) for line in run.split("\n"))
+    for line in run.split("\n"):
+        head = decoded(line[:24].rstrip("\r")) if at else b""
+        if len(head) > 6:
+            outer = der_element(head, 0, letters)
+            if head.startswith(SSH_FILE) or head[4:].startswith(SSH_NAMES) or outer and outer[0] == SEQUENCE and outer[2] == letters * 3 // 4:
+                yield at
+        at += len(line) + 1
+        letters -= len(line.rstrip("\r="))
+
+
+def key_kind(run: str) -> str | None:
+    """The kind of key that a run, or its first line, encodes."""
+    forms = [decoded(run), decoded(run.partition("\n")[0])]
+    if len(run) % 2 == 0 and HEX_RUN.fullmatch(run.lower()):
+        forms.append(bytes.fromhex(run))
+    return next((kind for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)) if any(map(test, forms))), None)
+
+
 def confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans whose decoded bytes have the structure of a key or a signed token."""
     for m in SIGNED.finditer(text):
         if is_signed_token(m[0]):
             yield *m.span(), "signed_token"
     for m in ENCODED.finditer(text):
-        forms = [decoded(m[0]), decoded(m[0].partition("\n")[0])]
-        if len(m[0]) % 2 == 0 and HEX_RUN.fullmatch(m[0].lower()):
-            forms.append(bytes.fromhex(m[0]))
-        for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)):
-            if any(map(test, forms)):
-                yield *m.span(), kind
+        for at in key_lines(m[0]):
+            if kind := key_kind(m[0][at:]):
+                yield m.start() + at, m.end(), kind
+                break
 
 
 def found_in(text: str) -> list[tuple[int, int, str]]:
