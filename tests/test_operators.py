@@ -198,6 +198,16 @@ def test_embedding_keeps_repeats(spark):
     assert len(emb) == 2 and all(r.n_words == 2 and r.vec == [1.0, 0.0] for r in emb)
 
 
+def test_vectors_are_neither_broadcast_nor_shuffled_with_rows(spark):
+    vecs = spark.createDataFrame([("good", [1.0, 0.0]), ("bad", [0.0, 3.0])], "word string, vec array<double>")
+    rows = sentence_rows(spark, ["good -bad zzz", "bad", "?"]).select("record_id", "sent_pos", "tokens")
+    embedded = vectors.embed_sentences(rows, vecs, width=2)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (embedded,)]
+    assert not any("Broadcast" in p for p in plans)
+    assert "Exchange" not in plans[0].split("MapInArrow")[0]
+    assert {r.record_id: (r.n_words, r.vec) for r in embedded.collect()} == {"0": (2, [0.5, -1.5]), "1": (1, [0.0, 3.0]), "2": (0, [0.0, 0.0])}
+
+
 def test_keyword_parsing():
     kws = parse_keywords([" Foo ", "foo", "a_b", "a b", "regex:X_y", "", "REGEX:z"])
     assert [(k.kind, k.text) for k in kws] == [("bag", "foo"), ("phrase", "a_b"), ("bag", "a b"), ("regex", "regex:X_y"), ("regex", "regex:z")]
