@@ -201,11 +201,12 @@ def test_embedding_keeps_repeats(spark):
 def test_vectors_are_neither_broadcast_nor_shuffled_with_rows(spark):
     vecs = spark.createDataFrame([("good", [1.0, 0.0]), ("bad", [0.0, 3.0])], "word string, vec array<double>")
     rows = sentence_rows(spark, ["good -bad zzz", "bad", "?"]).select("record_id", "sent_pos", "tokens")
-    embedded = vectors.embed_sentences(rows, vecs, width=2)
-    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (embedded,)]
+    embedded, attached = vectors.embed_sentences(rows, vecs, width=2), vectors.attach_word_vectors(rows, vecs)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (embedded, attached)]
     assert not any("Broadcast" in p for p in plans)
     assert "Exchange" not in plans[0].split("MapInArrow")[0]
     assert {r.record_id: (r.n_words, r.vec) for r in embedded.collect()} == {"0": (2, [0.5, -1.5]), "1": (1, [0.0, 3.0]), "2": (0, [0.0, 0.0])}
+    assert sorted((r.record_id, r.pos, r.word) for r in attached.collect()) == [("0", 0, "good"), ("1", 0, "bad")]
 
 
 def test_keyword_parsing():
