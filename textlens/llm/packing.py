@@ -31,6 +31,8 @@ ARROW = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in NAMES
 ID_BYTES = 4
 #: Most bytes of ids in one batch of results.
 OUT_BYTES = 16 << 20
+#: About the most bytes of text whose ids are looked up together. The lookup takes several times as much memory.
+TEXT_BYTES = 4 << 20
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -112,7 +114,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, rows, size = Bins(capacity, TaskContext.get().partitionId() << 40), [], 0
         for b in batches:
-            for keys, texts in slices(b):
+            for keys, texts in slices(b, TEXT_BYTES):
                 for doc_id, ids in zip(keys.to_pylist(), token_ids(texts, vocabulary), strict=True):
                     ids, at = ids + end, 0
                     total = len(ids) // ID_BYTES
