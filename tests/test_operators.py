@@ -213,3 +213,11 @@ def test_keyword_parsing():
     kws = parse_keywords([" Foo ", "foo", "a_b", "a b", "regex:X_y", "", "REGEX:z"])
     assert [(k.kind, k.text) for k in kws] == [("bag", "foo"), ("phrase", "a_b"), ("bag", "a b"), ("regex", "regex:X_y"), ("regex", "regex:z")]
     assert kws[3].literal == "X y"
+
+
+def test_distances_to_centroids_are_null_without_a_direction(spark):
+    rows = [("a", [1.0, 0.0]), ("b", [3.0, 4.0]), ("c", [0.0, 0.0]), ("d", None)]
+    told = vectors.concept_distance(spark.createDataFrame(rows, "record_id string, vec array<double>"), {"x": [2.0, 0.0], "none": [0.0, 0.0]}, ["record_id"])
+    assert "zip_with" not in told._jdf.queryExecution().toString()  # 300 numbers a row are too many for lambdas
+    found = {(r.record_id, r.concept): r.distance for r in told.collect()}
+    assert found == {("a", "x"): 0.0, ("b", "x"): 0.4, ("c", "x"): None, ("d", "x"): None} | {(k, "none"): None for k in "abcd"}
