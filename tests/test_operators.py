@@ -164,6 +164,18 @@ def test_min_support_and_freq_users(spark):
     assert [r.term for r in aggregate.min_support(lim, 25, 25).collect()] == ["x"]
 
 
+def test_rare_keys_travel_once(spark):
+    df = spark.createDataFrame([("a b c", "x"), ("a b c", "x"), ("a b c", None), ("b c d", "y")], "term string, user_id string")
+    counted = aggregate.freq_and_users(df, ["term"], rare=True)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, counted.collect())) == [("a b c", 3, 1), ("b c d", 1, 1)]
+    written = spark.createDataFrame([("r", "u", "p q r s t", dt.datetime(2016, 3, 1))], "record_id string, user_id string, text string, ts timestamp")
+    daily = ReportSpec(analysis="co_occurrence", mode="all", ngrams=4, time_division="days", freq_limit=1, users_limit=1, drop_bad=False)
+    phrases = reports.co_occurrence(written, daily)
+    assert phrases._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.term for r in phrases.collect()) == ["p q r s", "q r s t"]
+
+
 def test_rank_by_users_covers_every_rank(spark):
     df = spark.range(500).select(F.col("id").cast("string").alias("term"), (F.col("id") % 7).alias("freq"), (F.col("id") % 5).alias("users")).repartition(5)
     ranked = aggregate.rank_by_users(df, ["term"]).collect()
