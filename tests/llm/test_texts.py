@@ -36,6 +36,13 @@ def test_token_counts_equal_whole_texts(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_remembered_ids_go_with_their_task():
+    known = packing.encoded(WORDS)
+    assert len(list(packing.token_ids(pa.array(["some words", "more words"]), WORDS, known))) == 2
+    assert len(known) == 3
+    assert not packing.encoded(WORDS)
+
+
 def test_packed_ids_are_the_whole_text(spark):
     whole = Tokenizer.from_file(WORDS)
     given = odd_texts()

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +29,7 @@ NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offse
 ARROW = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in NAMES])
 ID_BYTES = 4
 #: Most bytes of ids in one batch of results.
-OUT_BYTES = 16 << 20
+OUT_BYTES = 4 << 20
 #: About the most bytes of text whose ids are looked up together. The lookup takes several times as much memory.
 TEXT_BYTES = 4 << 20
 
@@ -40,9 +39,11 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=2)
 def encoded(path: str) -> Pieces:
-    """Ids of pieces. A word of plain letters is one word to the vocabulary and goes to its model at once."""
+    """Ids of pieces, remembered as long as the caller keeps this.
+
+    A word of plain letters is one word to the vocabulary and goes to its model at once.
+    """
 
     def encode(batch: list[str]) -> Iterator[bytes]:
         library = tokenizer(path)
@@ -55,10 +56,11 @@ def encoded(path: str) -> Pieces:
     return Pieces(encode, lambda marks: next(encode([marks])))
 
 
-def token_ids(texts: pa.Array, path: str) -> Iterator[bytes]:
-    """The ids of each whole text."""
+def token_ids(texts: pa.Array, path: str, known: Pieces | None = None) -> Iterator[bytes]:
+    """The ids of each whole text. ``known`` remembers pieces from one call to the next."""
+    known = encoded(path) if known is None else known
     pieces, codes, bounds = cut(pc.replace_substring(texts, "\n", " "))
-    found = pa.array(encoded(path).values_of(pieces), pa.large_binary()).take(pa.array(codes))
+    found = pa.array(known.values_of(pieces), pa.large_binary()).take(pa.array(codes))
     at, data = np.frombuffer(found.buffers()[1], np.int64)[bounds], memoryview(found.buffers()[2] or b"")
     return (bytes(data[a:b]) for a, b in pairwise(at.tolist()))
 
@@ -113,9 +115,10 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, rows, size = Bins(capacity, TaskContext.get().partitionId() << 40), [], 0
+        known = encoded(vocabulary)  # ends with the task, as idle workers keep what they hold
         for b in batches:
             for keys, texts in slices(b, TEXT_BYTES):
-                for doc_id, ids in zip(keys.to_pylist(), token_ids(texts, vocabulary), strict=True):
+                for doc_id, ids in zip(keys.to_pylist(), token_ids(texts, vocabulary, known), strict=True):
                     ids, at = ids + end, 0
                     total = len(ids) // ID_BYTES
                     for n in cuts(total, capacity):

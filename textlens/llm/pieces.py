@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Most bytes of text in one call of the library, and most pieces that a worker remembers.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 MAX_PIECES = 1_500_000
 #: Marks that always end the token of a letter before them and start a token of their own.
 END_MARKS = ".,!?;:#$|"
